@@ -38,11 +38,20 @@ def _pref(name: str, part: str) -> str:
     return f"__{part}_{name}"
 
 
-def running(df: DataFrame, key: list[str], order: list[str], bucket: Column,
+def running(df: DataFrame, key: list[str], order: list[str], bucket: Column | str,
             specs: dict[str, tuple]) -> DataFrame:
-    """Add the running columns of ``specs`` to ``df``; see the module docs."""
-    df = df.withColumn("__b", bucket)
-    part = [*key, "__b"]
+    """Add the running columns of ``specs`` to ``df``; see the module docs.
+
+    ``bucket`` is an expression, or the name of a column of ``df`` holding the
+    bucket.  Chained rounds should pass the same column name: the partitioning
+    on ``(key, bucket)`` then carries from round to round without a shuffle.
+    """
+    if isinstance(bucket, str):
+        bcol = bucket
+    else:
+        bcol = "__b"
+        df = df.withColumn(bcol, bucket)
+    part = [*key, bcol]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,7 +97,7 @@ def running(df: DataFrame, key: list[str], order: list[str], bucket: Column,
             aggs.append(F.max(F.when(r, F.struct(*sort_key, (s - v).alias("pre"))))["pre"].alias(_pref(name, "lp")))
     summary = df.groupBy(*part).agg(*aggs)
 
-    sw = Window.partitionBy(*key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    sw = Window.partitionBy(*key).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
     carry = {}
     for name, spec in specs.items():
         kind = spec[0]
@@ -105,7 +114,7 @@ def running(df: DataFrame, key: list[str], order: list[str], bucket: Column,
         if spec[0] == "segsum":
             c0, lp = F.col(_pref(name, "c0")), F.col(_pref(name, "lp"))
             # Global running sum just before the latest reset of this bucket.
-            base = F.when(lp.isNotNull(), F.struct(F.col("__b"), (c0 + lp).alias("base")))
+            base = F.when(lp.isNotNull(), F.struct(F.col(bcol).alias("b"), (c0 + lp).alias("base")))
             seg_carry[_pref(name, "bb")] = base
     if seg_carry:
         summary = summary.withColumns(seg_carry)
