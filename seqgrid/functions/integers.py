@@ -130,8 +130,8 @@ def exact_power(base: Column, exponent: Column) -> tuple[Column, Column]:
 
 
 def _square_step(s: Column, i: Column, exponent: Column) -> Column:
-    bit_set = F.shiftright(exponent, i) % 2 == 1
-    higher = F.shiftright(exponent, i + 1) > 0
+    bit_set = F.call_function("shiftright", exponent, i) % 2 == 1
+    higher = F.call_function("shiftright", exponent, i + 1) > 0
     acc = F.when(bit_set, F.try_multiply(s["acc"], s["sq"])).otherwise(s["acc"])
     sq = F.when(higher, F.try_multiply(s["sq"], s["sq"])).otherwise(s["sq"])
     bad = s["bad"] | acc.isNull() | sq.isNull()

@@ -195,3 +195,39 @@ def submission_resubmits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("submitted_at").alias("last_at"))
     return groups.where(F.col("copies") >= 2).select(
         "first_sub_id", "program", F.col("n").alias("length"), "copies", "first_at", "last_at")
+
+
+QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+# percentile_approx keeps rank error below n / accuracy.
+QUANTILE_ACCURACY = 10000
+HEAVY_SHARE = 0.01
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of all values per program from mergeable quantile sketches.
+
+    Each task builds a sketch per program and sketches merge on the reduce
+    side, so a program holding most values still costs one small state.
+    """
+    values = _non_null(array_values(spark, data_dir)[0])
+    sketches = values.groupBy("program").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", QUANTILE_LEVELS, QUANTILE_ACCURACY).alias("_v"))
+    qs = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
+    pairs = F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))
+    out = sketches.select("program", "n", F.explode(pairs).alias("_p"))
+    return out.select("program", F.col("_p.q").cast("double").alias("q"), "n", F.col("_p.value").alias("value"))
+
+
+def approx_top_values(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Values holding at least ``share`` of all values, with their counts.
+
+    Counts are exact (a map-side combined count per value), which is within
+    any allowed estimate error; the total is a one-row aggregate joined to
+    every value on a constant key, a broadcast of one row.
+    """
+    values = _non_null(array_values(spark, data_dir)[0])
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n_est")).withColumn("_k", F.lit(0))
+    total = values.agg(F.count(F.lit(1)).alias("_N")).withColumn("_k", F.lit(0))
+    out = counts.join(F.broadcast(total), "_k").where(F.col("n_est") >= F.col("_N") * share)
+    return out.select("value", "n_est", (F.col("n_est") / F.col("_N")).alias("share"))
