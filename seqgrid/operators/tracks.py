@@ -92,15 +92,17 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
     """
     reading = F.col("kind") == READING
     cmd = F.col("cmd")
-    is_restart = reading & (cmd == "restart")
-    is_dir = reading & cmd.isin(DIRECTIONS)
+    # A NULL command is no command: every test on it is false, never NULL.
+    is_restart = reading & F.coalesce(cmd == "restart", F.lit(False))
+    is_quit = reading & F.coalesce(cmd == "quit", F.lit(False))
+    is_dir = reading & F.coalesce(cmd.isin(DIRECTIONS), F.lit(False))
     axis = F.when(cmd.isin(HORIZONTAL) | (cmd == "restart"), F.lit("H")).otherwise(F.lit("V"))
     rows = (rows.withColumn("_bucket", idiv(F.col("tick"), bucket_ticks))
             .withColumn("is_restart", is_restart)
             .withColumn("is_dir", is_dir))
 
     rows = running(rows, KEY, ORDER, "_bucket", {
-        "_quit": ("max", (reading & (cmd == "quit")).cast("int")),
+        "_quit": ("max", is_quit.cast("int")),
         "run": ("sum", F.col("is_restart").cast("bigint")),
         "_prev": ("max_before", F.when(F.col("is_dir") | F.col("is_restart"),
                                        F.struct(F.col("tick"), F.col("kind"), axis.alias("axis")))),
@@ -121,7 +123,7 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
     moving = (F.col("kind") == READING) & ~F.col("is_restart")
     rows = rows.withColumns({
         "heading": heading,
-        "rejected": F.col("is_dir") & ~F.col("setter") & (cmd != heading),
+        "rejected": F.col("is_dir") & ~F.col("setter") & F.coalesce(cmd != heading, F.lit(False)),
         "dx": F.when(moving, F.when(heading == "R", 1).when(heading == "L", -1).otherwise(0)).otherwise(0),
         "dy": F.when(moving, F.when(heading == "D", 1).when(heading == "U", -1).otherwise(0)).otherwise(0),
     })
