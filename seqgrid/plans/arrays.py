@@ -231,3 +231,32 @@ def approx_top_values(spark: SparkSession, data_dir: str, share: float = HEAVY_S
     total = values.agg(F.count(F.lit(1)).alias("_N")).withColumn("_k", F.lit(0))
     out = counts.join(F.broadcast(total), "_k").where(F.col("n_est") >= F.col("_N") * share)
     return out.select("value", "n_est", (F.col("n_est") / F.col("_N")).alias("share"))
+
+
+class StatsReportStore:
+    """The 'stats' report kept current over batches of raw submissions.
+
+    Each batch writes its own report and quarantine rows under its batch id,
+    so rerunning a batch rewrites the same folder.  A submission id is one
+    submission however often it arrives (its rows are copies), so the reader
+    keeps one row per id.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def apply(self, batch: DataFrame, batch_id) -> None:
+        subs = batch.dropDuplicates(["sub_id"])
+        values, quarantine = read_sequences(subs, "sub_id", "body", keep=["program"])
+        report = stats_report(values.where(F.col("program") == "stats"))
+        report.write.mode("overwrite").parquet(f"{self.path}/report/batch={batch_id}")
+        quarantine.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
+
+    def report(self) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.path}/report")
+        one = rows.groupBy("sub_id").agg(F.min(F.struct("n", "mean", "median", "stddev")).alias("r"))
+        return one.select("sub_id", "r.n", "r.mean", "r.median", "r.stddev")
+
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/quarantine").drop("batch").dropDuplicates(["sub_id"])
