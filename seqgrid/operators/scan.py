@@ -12,9 +12,11 @@ two levels instead:
    (a window over the small summary table) and joined back on
    ``(key, bucket)`` as the carry-in of every bucket.
 
-Every round keeps the big side hash-partitioned on ``(key, bucket)``: the
-local window, the summary aggregate and the join all reuse that partitioning,
-so a chain of rounds shuffles the big side once.
+Within a round the local window, the summary aggregate and the join reuse
+the hash partitioning on ``(key, bucket)``.  The summary and the main branch
+both descend from the round's input, so a chain of rounds should start each
+round from stored data (see ``tracks.track``); otherwise every round would
+recompute all earlier ones once per branch.
 
 Supported running results (``specs`` maps an output name to one of these):
 

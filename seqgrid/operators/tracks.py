@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.functions.integers import idiv
 from seqgrid.operators.scan import DEFAULT_BUCKET, running
+from seqgrid.plans.output import stored
 
 READING, SPAWN, BOARD = 0, 1, 2
 
@@ -79,7 +80,7 @@ def game_rows(readings: DataFrame, spawns: DataFrame | None = None, boards: Data
     return out.select(*cols)
 
 
-def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True) -> DataFrame:
+def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True, store: bool = True) -> DataFrame:
     """Resolve headings, positions, runs, targets and hits of ``game_rows``.
 
     Returns reading rows (``kind`` 0) up to but excluding each session's first
@@ -89,7 +90,13 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
     ``rn`` (position rows so far), ``width, height`` (NULL without a board),
     ``berry`` (current target struct ``spawn_no, sx, sy``), ``is_hit`` and
     ``hits`` (hits of the run so far, inclusive).
+
+    Each round of prefix scans depends on the previous one, and each round
+    reads its input twice (bucket summary and main branch).  With ``store``
+    every round's output is written to the shared folder and read back, so
+    no round is recomputed by the ones after it.
     """
+    cut = (lambda df, i: stored(df, f"track-round{i}")) if store else (lambda df, i: df)
     reading = F.col("kind") == READING
     cmd = F.col("cmd")
     # A NULL command is no command: every test on it is false, never NULL.
@@ -101,7 +108,7 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
             .withColumn("is_restart", is_restart)
             .withColumn("is_dir", is_dir))
 
-    rows = running(rows, KEY, ORDER, "_bucket", {
+    rows = running(cut(rows, 0), KEY, ORDER, "_bucket", {
         "_quit": ("max", is_quit.cast("int")),
         "run": ("sum", F.col("is_restart").cast("bigint")),
         "_prev": ("max_before", F.when(F.col("is_dir") | F.col("is_restart"),
@@ -114,7 +121,7 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
 
     prev_axis = F.coalesce(F.col("_prev")["axis"], F.lit("H"))
     setter = F.col("is_restart") | (F.col("is_dir") & (axis != prev_axis))
-    rows = rows.withColumn("setter", setter)
+    rows = cut(rows.withColumn("setter", setter), 1)
     value = F.when(F.col("is_restart"), F.lit("R")).otherwise(cmd)
     rows = running(rows, KEY, ORDER, "_bucket", {
         "_head": ("max", F.when(F.col("setter"), F.struct(F.col("tick"), F.col("kind"), value.alias("h")))),
@@ -127,7 +134,7 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
         "dx": F.when(moving, F.when(heading == "R", 1).when(heading == "L", -1).otherwise(0)).otherwise(0),
         "dy": F.when(moving, F.when(heading == "D", 1).when(heading == "U", -1).otherwise(0)).otherwise(0),
     })
-    rows = running(rows, KEY, ORDER, "_bucket", {
+    rows = running(cut(rows, 2), KEY, ORDER, "_bucket", {
         "x": ("segsum", F.col("dx").cast("bigint"), F.col("is_restart")),
         "y": ("segsum", F.col("dy").cast("bigint"), F.col("is_restart")),
         "rn": ("sum", (F.col("kind") == READING).cast("bigint")),
@@ -137,7 +144,7 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
     rows = rows.withColumn("is_hit", (F.col("kind") == READING) & b.isNotNull()
                            & (F.col("x") == b["sx"]) & (F.col("y") == b["sy"]))
     if hits:
-        rows = running(rows, KEY, ORDER, "_bucket", {
+        rows = running(cut(rows, 3), KEY, ORDER, "_bucket", {
             "hits": ("segsum", F.col("is_hit").cast("bigint"), F.col("is_restart")),
         })
     return rows.drop("_quit", "_prev", "_board", "_head")

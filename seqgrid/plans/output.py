@@ -18,6 +18,16 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under a fresh folder of the shared folder and read back.
+
+    Used between the rounds of a multi-round plan: later rounds read the
+    files instead of recomputing the plan, and a lost executor costs only
+    the round it was running.
+    """
+    return write_parquet(df, run_dir(df.sparkSession, name))
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """One text line per row of ``column``."""
     df.select(column).write.mode("overwrite").text(path)

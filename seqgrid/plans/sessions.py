@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seqgrid.functions.integers import idiv
 from seqgrid.operators import tracks as T
 from seqgrid.operators.scan import DEFAULT_BUCKET, running
-from seqgrid.plans.output import emit
+from seqgrid.plans.output import emit, stored
 from seqgrid.sources.boards import session_boards as parse_boards
 from seqgrid.sources.keylog import clean_readings, decode
 from seqgrid.sources.tables import read
@@ -374,7 +374,8 @@ def session_figures(tracked: DataFrame, clean: DataFrame) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session of the session table or the log, written as a table."""
-    tracked = game_track(spark, data_dir, with_boards=True)
+    # Scores, exits and collisions all read the track: store it once.
+    tracked = stored(game_track(spark, data_dir, with_boards=True), "session-track")
     visited = T.previous_visits(tracked)
     figures = session_figures(tracked, readings(spark, data_dir))
     exits = wall_exits_table(tracked).groupBy("session_id").agg(F.count(F.lit(1)).alias("exits"))
