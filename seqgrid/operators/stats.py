@@ -39,34 +39,47 @@ def mid_average(lo: Column, hi: Column) -> Column:
     return ((lo.cast("decimal(20,0)") + hi.cast("decimal(20,0)")) / F.lit(2)).cast("double")
 
 
-def exact_median(df: DataFrame, col: str, by: list[str]) -> DataFrame:
-    """``by, median`` over the non-NULL values of ``col``; see the module docs."""
-    rows, key = _key(df.where(F.col(col).isNotNull()), by)
-    counts = rows.groupBy(*key, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    totals = counts.groupBy(*key).agg(F.sum("_c").alias("_n"))
-    targets = totals.select(*key, F.lit(0).cast("bigint").alias("_parent"), F.explode(F.array(
-        F.struct(F.lit("lo").alias("which"), idiv(F.col("_n") - 1, 2).alias("k")),
-        F.struct(F.lit("hi").alias("which"), idiv(F.col("_n"), 2).alias("k")),
-    )).alias("_t")).select(*key, "_parent", "_t.which", "_t.k")
-
+def rank_values(df: DataFrame, col: str, by: list[str], targets: DataFrame) -> DataFrame:
+    """The exact k-th smallest non-NULL value (0-based) for every target row.
+
+    ``targets`` holds ``by..., which, k``; the result ``by..., which, value``.
+    Values are counted per distinct value (map-side partial aggregation),
+    then each target is located by refining over the bits of the value --
+    high 22, middle 21, low 21 -- so every window sees at most about two
+    million buckets per group, whatever the group size.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    targets = targets.select(*by, "which", "k", F.lit(0).cast("bigint").alias("_parent"))
     prev_shift = None
     for shift in REFINE_SHIFTS:
         parent = F.lit(0).cast("bigint") if prev_shift is None else F.shiftright("_v", prev_shift)
         cand = counts.withColumn("_parent", parent)
         if prev_shift is not None:
-            cand = cand.join(targets.select(*key, "_parent").distinct(), [*key, "_parent"], "left_semi")
-        hist = cand.groupBy(*key, "_parent", F.shiftright("_v", shift).alias("_bucket")).agg(
+            cand = cand.join(targets.select(*by, "_parent").distinct(), [*by, "_parent"], "left_semi")
+        hist = cand.groupBy(*by, "_parent", F.shiftright("_v", shift).alias("_bucket")).agg(
             F.sum("_c").alias("_c"))
-        w = Window.partitionBy(*key, "_parent").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+        w = Window.partitionBy(*by, "_parent").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-        targets = (targets.join(hist, [*key, "_parent"], "inner")
+        targets = (targets.join(hist, [*by, "_parent"], "inner")
                    .where((F.col("k") >= F.col("_lo")) & (F.col("k") < F.col("_hi")))
-                   .select(*key, F.col("_bucket").alias("_parent"), "which", (F.col("k") - F.col("_lo")).alias("k")))
+                   .select(*by, "which", (F.col("k") - F.col("_lo")).alias("k"), F.col("_bucket").alias("_parent")))
         prev_shift = shift
+    return targets.select(*by, "which", F.col("_parent").alias("value"))
 
-    med = targets.groupBy(*key).agg(
-        F.max(F.when(F.col("which") == "lo", F.col("_parent"))).alias("_lo"),
-        F.max(F.when(F.col("which") == "hi", F.col("_parent"))).alias("_hi"))
+
+def exact_median(df: DataFrame, col: str, by: list[str]) -> DataFrame:
+    """``by, median`` over the non-NULL values of ``col``; see the module docs."""
+    rows, key = _key(df.where(F.col(col).isNotNull()), by)
+    totals = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    targets = totals.select(*key, F.explode(F.array(
+        F.struct(F.lit("lo").alias("which"), idiv(F.col("_n") - 1, 2).alias("k")),
+        F.struct(F.lit("hi").alias("which"), idiv(F.col("_n"), 2).alias("k")),
+    )).alias("_t")).select(*key, "_t.which", "_t.k")
+    found = rank_values(rows, col, key, targets)
+    med = found.groupBy(*key).agg(
+        F.max(F.when(F.col("which") == "lo", F.col("value"))).alias("_lo"),
+        F.max(F.when(F.col("which") == "hi", F.col("value"))).alias("_hi"))
     out = med.select(*key, mid_average(F.col("_lo"), F.col("_hi")).alias("median"))
     return out if by else out.drop("_all")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.operators import sequences as seq
-from seqgrid.operators.stats import describe
+from seqgrid.operators.stats import describe, rank_values
 from seqgrid.plans.output import emit
 from seqgrid.sources.records import read_sequences
 from seqgrid.sources.tables import read
@@ -198,25 +198,27 @@ def submission_resubmits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-# percentile_approx keeps rank error below n / accuracy.
-QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of all values per program from mergeable quantile sketches.
+    """Quantiles of all values per program, each an actual value of the program.
 
-    Each task builds a sketch per program and sketches merge on the reduce
-    side, so a program holding most values still costs one small state.
+    Level q is answered by the exact k-th smallest value, k = ceil(q n) - 1,
+    located by the bit-refinement rank search: exact (so well inside one
+    percent of rank), never a value that is not in the data (a sketch works
+    in doubles and can return one), and balanced however many values a
+    program holds.
     """
     values = _non_null(array_values(spark, data_dir)[0])
-    sketches = values.groupBy("program").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", QUANTILE_LEVELS, QUANTILE_ACCURACY).alias("_v"))
-    qs = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
-    pairs = F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))
-    out = sketches.select("program", "n", F.explode(pairs).alias("_p"))
-    return out.select("program", F.col("_p.q").cast("double").alias("q"), "n", F.col("_p.value").alias("value"))
+    totals = values.groupBy("program").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.explode(F.array(*[F.lit(q) for q in QUANTILE_LEVELS]))
+    targets = totals.select("program", "n", levels.alias("which"))
+    k = F.greatest(F.least(F.ceil(F.col("which") * F.col("n")) - 1, F.col("n") - 1), F.lit(0))
+    targets = targets.withColumn("k", k.cast("bigint"))
+    found = rank_values(values, "value", ["program"], targets.select("program", "which", "k"))
+    out = found.join(totals, "program", "inner")
+    return out.select("program", F.col("which").cast("double").alias("q"), "n", "value")
 
 
 def approx_top_values(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
