@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.operators import sequences as seq
 from seqgrid.operators.stats import describe, rank_values
-from seqgrid.plans.output import emit
+from seqgrid.plans.output import attempt_dir, emit, latest_attempts
 from seqgrid.sources.records import read_sequences
 from seqgrid.sources.tables import read
 
@@ -239,7 +239,8 @@ class StatsReportStore:
     """The 'stats' report kept current over batches of raw submissions.
 
     Each batch writes its own report and quarantine rows under its batch id,
-    so rerunning a batch rewrites the same folder.  A submission id is one
+    in a new attempt folder; readers keep one attempt per batch, so rerunning
+    a batch changes nothing.  A submission id is one
     submission however often it arrives (its rows are copies), so the reader
     keeps one row per id.
     """
@@ -252,13 +253,13 @@ class StatsReportStore:
         subs = batch.dropDuplicates(["sub_id"])
         values, quarantine = read_sequences(subs, "sub_id", "body", keep=["program"])
         report = stats_report(values.where(F.col("program") == "stats"))
-        report.write.mode("overwrite").parquet(f"{self.path}/report/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
+        report.write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/report/batch={batch_id}"))
+        quarantine.write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/quarantine/batch={batch_id}"))
 
     def report(self) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.path}/report")
+        rows = latest_attempts(self.spark.read.parquet(f"{self.path}/report"))
         one = rows.groupBy("sub_id").agg(F.min(F.struct("n", "mean", "median", "stddev")).alias("r"))
         return one.select("sub_id", "r.n", "r.mean", "r.median", "r.stddev")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine").drop("batch").dropDuplicates(["sub_id"])
+        return latest_attempts(self.spark.read.parquet(f"{self.path}/quarantine")).dropDuplicates(["sub_id"])

@@ -8,13 +8,31 @@ the written files instead of recomputing the plan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqgrid.session import run_dir
 
 
+def attempt_dir(path: str) -> str:
+    """A new folder for one attempt at writing one batch under ``path``.
+
+    Stores never delete: a replayed batch writes a new attempt beside the
+    old one (same content), and readers keep the latest attempt per batch.
+    """
+    return f"{path.rstrip('/')}/attempt={time.time_ns()}"
+
+
+def latest_attempts(df: DataFrame, batch: str = "batch") -> DataFrame:
+    """The rows of each batch's latest attempt, without the folder columns."""
+    last = df.groupBy(batch).agg(F.max("attempt").alias("attempt"))
+    return df.join(last, [batch, "attempt"], "left_semi").drop(batch, "attempt")
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -30,7 +48,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """One text line per row of ``column``."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.mode("errorifexists").text(path)
 
 
 def emit(spark: SparkSession, job: str, tables: dict[str, DataFrame], main: str,

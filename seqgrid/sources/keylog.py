@@ -9,8 +9,9 @@ Both parts are merges of associative summaries -- a count and a minimum -- so
 readings can be folded in any order and in any split between runs.  The store
 exploits that: each run (batch or micro-batch) writes the summaries of its
 own rows under its own id, overwriting only that id, and a reader merges all
-of them.  Re-running a batch rewrites the same folder, so it leaves the same
-table; a stopped run is simply run again.
+of them.  Re-running a batch writes a new attempt of the same id, and readers
+keep one attempt per id, so it leaves the same table; a stopped run is simply
+run again.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqgrid.plans.output import attempt_dir, latest_attempts
+
 # Key codes the game reacts to; every other code, -1 (no key) and NULL give no command.
 KEY_COMMANDS = {260: "L", 261: "R", 259: "U", 258: "D", 32: "restart", 27: "quit"}
 
@@ -69,11 +72,11 @@ class ReadingStore:
         self.path = path.rstrip("/")
 
     def write(self, raw: DataFrame, run_id: str | int) -> None:
-        """Fold ``raw`` rows in as run ``run_id``; writing the same id again replaces it."""
-        summarize(raw).write.mode("overwrite").parquet(f"{self.path}/run={run_id}")
+        """Fold ``raw`` rows in as run ``run_id``; writing the same id again supersedes it."""
+        summarize(raw).write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/run={run_id}"))
 
     def summaries(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("run")
+        return latest_attempts(self.spark.read.parquet(self.path), "run")
 
     def readings(self) -> DataFrame:
         """The merged clean reading table."""

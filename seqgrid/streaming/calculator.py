@@ -4,7 +4,7 @@ A stateful stream: requests are deduplicated on ``request_id`` in the state
 store (a request id seen in an earlier micro-batch is dropped), evaluated with
 the batch rules and counted per ``(op, status)``.  The aggregate is tiny, so
 every micro-batch writes the whole current table (complete mode) under its
-batch id; the reader takes the latest batch.
+batch id, in a new attempt folder; the reader takes the latest batch.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqgrid.plans.calculator import evaluate
+from seqgrid.plans.output import attempt_dir, latest_attempts
 from seqgrid.sources.tables import read_stream
 
 
@@ -28,7 +29,7 @@ def start_live_calc_audit(spark: SparkSession, source: str, ops: DataFrame, path
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.join(names, "op", "left").select("op", "name", "status", "n", "min_result", "max_result")
-        out.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        out.write.mode("errorifexists").parquet(attempt_dir(f"{base}/batch={batch_id}"))
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -38,4 +39,4 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """The latest published audit table."""
     allb = spark.read.parquet(path)
     last = allb.agg(F.max("batch").alias("batch"))
-    return allb.join(last, "batch", "left_semi").drop("batch")
+    return latest_attempts(allb.join(last, "batch", "left_semi"))

@@ -6,8 +6,8 @@ position of its session.  All jobs here share one pattern:
 
 1. the rows of a micro-batch (or nightly batch) are folded into a
    ``ReadingStore`` under the batch id: a merge of associative summaries, so
-   replaying a batch after a failure rewrites the same folder and the store
-   never counts a row twice;
+   replaying a batch after a failure writes a new attempt of the same id and
+   the store never counts a row twice;
 2. the sessions the batch touched are recomputed from the merged store with
    the same skew-split batch plans as the batch jobs;
 3. their new rows are published to a ``SessionViews`` table under a new
@@ -35,7 +35,7 @@ from seqgrid.sources.tables import read_stream
 
 
 class SessionViews:
-    """Versioned per-session tables under ``path``: ``<name>/batch=<id>``."""
+    """Versioned per-session tables under ``path``: ``<name>/batch=<id>/v=<version>``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -51,11 +51,11 @@ class SessionViews:
         marked = (sessions.select("session_id", F.lit(True).alias("_marker"))
                   .unionByName(rows.withColumn("_marker", F.lit(False)), allowMissingColumns=True)
                   .withColumn("_version", F.lit(version)))
-        marked.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
+        marked.write.mode("errorifexists").parquet(f"{self.path}/{name}/batch={batch_id}/v={version}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows: each session's rows of its latest version."""
-        allv = self.spark.read.parquet(f"{self.path}/{name}").drop("batch")
+        allv = self.spark.read.parquet(f"{self.path}/{name}").drop("batch", "v")
         latest = allv.where(F.col("_marker")).groupBy("session_id").agg(F.max("_version").alias("_version"))
         rows = allv.where(~F.col("_marker")).join(latest, ["session_id", "_version"], "left_semi")
         return rows.drop("_marker", "_version")
