@@ -37,8 +37,9 @@ LEADERBOARD_SIZE = 10
 POSITION_COLS = ["session_id", "tick", "run", "x", "y"]
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_readings(read(spark, data_dir, "key_log"))
+def readings(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Clean readings; ``fields`` narrows the carried columns (see ``keylog.summarize``)."""
+    return clean_readings(read(spark, data_dir, "key_log"), fields)
 
 
 def boards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_track(spark: SparkSession, data_dir: str, spawns: bool = True, with_boards: bool = False,
                bucket_ticks: int = DEFAULT_BUCKET) -> DataFrame:
     """The resolved track of every session (readings and placement rows)."""
-    clean = readings(spark, data_dir).select("session_id", "tick", "cmd")
+    clean = readings(spark, data_dir, ["keycode"]).select("session_id", "tick", "cmd")
     spawn_rows = read(spark, data_dir, "berry_spawns") if spawns else None
     board_rows = None
     if with_boards:
@@ -72,7 +73,7 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: readings, late readings (an hour or more), largest delay."""
     delay = F.unix_micros("received_at") - F.unix_micros("client_ts")
     late = delay >= LATE_SECONDS * 1_000_000
-    return readings(spark, data_dir).groupBy("session_id").agg(
+    return readings(spark, data_dir, ["client_ts"]).groupBy("session_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(late).alias("late"),
         F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"),
@@ -119,7 +120,7 @@ def tick_gap_report(spark: SparkSession, data_dir: str, bucket_ticks: int = DEFA
 
 def keycode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, sessions and first tick per key code of the clean log."""
-    out = readings(spark, data_dir).groupBy("keycode").agg(
+    out = readings(spark, data_dir, ["keycode"]).groupBy("keycode").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("session_id").alias("sessions"),
         F.min("tick").alias("first_tick"))
@@ -130,7 +131,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: sessions started, their players, clean readings, active sessions."""
     started = read(spark, data_dir, "game_sessions").groupBy(F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("started"), F.count_distinct("player_id").alias("players"))
-    active = readings(spark, data_dir).groupBy(F.to_date("client_ts").alias("day")).agg(
+    active = readings(spark, data_dir, ["client_ts"]).groupBy(F.to_date("client_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("session_id").alias("active"))
     out = started.join(active, "day", "full")
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -139,7 +140,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_players(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact readings and HyperLogLog++ estimate of distinct players."""
-    rows = readings(spark, data_dir).where(F.col("player_id").isNotNull())
+    rows = readings(spark, data_dir, ["player_id", "client_ts"]).where(F.col("player_id").isNotNull())
     return rows.groupBy(F.to_date("client_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("player_id", rsd).cast("double").alias("players_est"))
@@ -377,7 +378,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # Scores, exits and collisions all read the track: store it once.
     tracked = stored(game_track(spark, data_dir, with_boards=True), "session-track")
     visited = T.previous_visits(tracked)
-    figures = session_figures(tracked, readings(spark, data_dir))
+    figures = session_figures(tracked, readings(spark, data_dir, ["keycode"]))
     exits = wall_exits_table(tracked).groupBy("session_id").agg(F.count(F.lit(1)).alias("exits"))
     collisions = collisions_table(visited).groupBy("session_id").agg(F.count(F.lit(1)).alias("collisions"))
     sessions = read(spark, data_dir, "game_sessions").select("session_id", "player_id")

@@ -24,7 +24,9 @@ from seqgrid.plans.output import attempt_dir, latest_attempts
 # Key codes the game reacts to; every other code, -1 (no key) and NULL give no command.
 KEY_COMMANDS = {260: "L", 261: "R", 259: "U", 258: "D", 32: "restart", 27: "quit"}
 
-_BEST = ["received_at", "event_id", "player_id", "keycode", "client_ts"]
+# The kept delivery is the first by these columns; the rest ride along.
+_ORDER = ["received_at", "event_id"]
+FIELDS = ["player_id", "keycode", "client_ts"]
 
 
 def decode(keycode: Column) -> Column:
@@ -36,11 +38,16 @@ def decode(keycode: Column) -> Column:
     return out
 
 
-def summarize(raw: DataFrame) -> DataFrame:
-    """Per ``(session_id, tick)``: delivery count and the best delivery so far."""
+def summarize(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per ``(session_id, tick)``: delivery count and the best delivery so far.
+
+    ``fields`` limits the carried columns, so a job that needs only the key
+    code reads only that column (and the ordering ones) from storage.
+    """
+    fields = FIELDS if fields is None else fields
     return raw.groupBy("session_id", "tick").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(*_BEST)).alias("best"))
+        F.min(F.struct(*_ORDER, *fields)).alias("best"))
 
 
 def merge_summaries(parts: DataFrame) -> DataFrame:
@@ -49,19 +56,25 @@ def merge_summaries(parts: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.min("best").alias("best"))
 
 
-def finish(summary: DataFrame) -> DataFrame:
-    """The clean reading table from merged summaries."""
+def finish(summary: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The clean reading table from merged summaries (of the same ``fields``)."""
+    fields = FIELDS if fields is None else fields
     b = F.col("best")
-    return summary.select(
-        "session_id", "tick", b["event_id"].alias("event_id"), b["player_id"].alias("player_id"),
-        b["keycode"].alias("keycode"), decode(b["keycode"]).alias("cmd"),
-        b["keycode"].isNull().alias("garbled"), b["client_ts"].alias("client_ts"),
-        b["received_at"].alias("received_at"), F.col("copies").cast("bigint").alias("copies"))
-
-
-def clean_readings(raw: DataFrame) -> DataFrame:
+    cols = [F.col("session_id"), F.col("tick"), b["event_id"].alias("event_id")]
+    if "player_id" in fields:
+        cols.append(b["player_id"].alias("player_id"))
+    if "keycode" in fields:
+        cols += [b["keycode"].alias("keycode"), decode(b["keycode"]).alias("cmd"),
+                 b["keycode"].isNull().alias("garbled")]
+    if "client_ts" in fields:
+        cols.append(b["client_ts"].alias("client_ts"))
+    cols += [b["received_at"].alias("received_at"), F.col("copies").cast("bigint").alias("copies")]
+    return summary.select(*cols)
+
+
+def clean_readings(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One clean reading per ``(session_id, tick)`` of a raw key log."""
-    return finish(summarize(raw))
+    return finish(summarize(raw, fields), fields)
 
 
 class ReadingStore:

@@ -36,9 +36,9 @@ def _split(df, n):
 
 
 def _feed(parts, source, run):
-    """Two rounds of files, the stream stopped and resumed between them."""
-    for round_parts in (parts[:2], parts[2:]):
-        for p in round_parts:
+    """Two waves of files, the stream stopped and resumed between them."""
+    for wave in (parts[:2], parts[2:]):
+        for p in wave:
             p.write.mode("append").parquet(source)
         run().awaitTermination()
 
