@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.integers import idiv
+from seqgrid.plans.output import stored
 
 # Bit positions at which the median search refines a value: bucket = value >> shift.
 REFINE_SHIFTS = (42, 21, 0)
@@ -39,17 +40,23 @@ def mid_average(lo: Column, hi: Column) -> Column:
     return ((lo.cast("decimal(20,0)") + hi.cast("decimal(20,0)")) / F.lit(2)).cast("double")
 
 
-def rank_values(df: DataFrame, col: str, by: list[str], targets: DataFrame) -> DataFrame:
-    """The exact k-th smallest non-NULL value (0-based) for every target row.
+def value_counts_by(df: DataFrame, col: str, by: list[str]) -> DataFrame:
+    """``by, _v, _c``: rows per distinct non-NULL value, stored once because
+    the rank search reads it in every refinement step."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    return stored(counts, "value-counts")
+
 
-    ``targets`` holds ``by..., which, k``; the result ``by..., which, value``.
-    Values are counted per distinct value (map-side partial aggregation),
-    then each target is located by refining over the bits of the value --
+def rank_values(counts: DataFrame, by: list[str], targets: DataFrame) -> DataFrame:
+    """The exact k-th smallest value (0-based) for every target row.
+
+    ``counts`` comes from ``value_counts_by``; ``targets`` holds
+    ``by..., which, k``; the result is ``by..., which, value``.  Each target
+    is located by refining over the bits of the value --
     high 22, middle 21, low 21 -- so every window sees at most about two
     million buckets per group, whatever the group size.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c"))
     targets = targets.select(*by, "which", "k", F.lit(0).cast("bigint").alias("_parent"))
     prev_shift = None
     for shift in REFINE_SHIFTS:
@@ -71,12 +78,13 @@ def rank_values(df: DataFrame, col: str, by: list[str], targets: DataFrame) -> D
 def exact_median(df: DataFrame, col: str, by: list[str]) -> DataFrame:
     """``by, median`` over the non-NULL values of ``col``; see the module docs."""
     rows, key = _key(df.where(F.col(col).isNotNull()), by)
-    totals = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = value_counts_by(rows, col, key)
+    totals = counts.groupBy(*key).agg(F.sum("_c").alias("_n"))
     targets = totals.select(*key, F.explode(F.array(
         F.struct(F.lit("lo").alias("which"), idiv(F.col("_n") - 1, 2).alias("k")),
         F.struct(F.lit("hi").alias("which"), idiv(F.col("_n"), 2).alias("k")),
     )).alias("_t")).select(*key, "_t.which", "_t.k")
-    found = rank_values(rows, col, key, targets)
+    found = rank_values(counts, key, targets)
     med = found.groupBy(*key).agg(
         F.max(F.when(F.col("which") == "lo", F.col("value"))).alias("_lo"),
         F.max(F.when(F.col("which") == "hi", F.col("value"))).alias("_hi"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.operators import sequences as seq
-from seqgrid.operators.stats import describe, rank_values
+from seqgrid.operators.stats import describe, rank_values, value_counts_by
 from seqgrid.plans.output import attempt_dir, emit, latest_attempts
 from seqgrid.sources.records import read_sequences
 from seqgrid.sources.tables import read
@@ -210,13 +210,13 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     in doubles and can return one), and balanced however many values a
     program holds.
     """
-    values = _non_null(array_values(spark, data_dir)[0])
-    totals = values.groupBy("program").agg(F.count(F.lit(1)).alias("n"))
+    counts = value_counts_by(array_values(spark, data_dir)[0], "value", ["program"])
+    totals = counts.groupBy("program").agg(F.sum("_c").cast("bigint").alias("n"))
     levels = F.explode(F.array(*[F.lit(q) for q in QUANTILE_LEVELS]))
     targets = totals.select("program", "n", levels.alias("which"))
     k = F.greatest(F.least(F.ceil(F.col("which") * F.col("n")) - 1, F.col("n") - 1), F.lit(0))
     targets = targets.withColumn("k", k.cast("bigint"))
-    found = rank_values(values, "value", ["program"], targets.select("program", "which", "k"))
+    found = rank_values(counts, ["program"], targets.select("program", "which", "k"))
     out = found.join(totals, "program", "inner")
     return out.select("program", F.col("which").cast("double").alias("q"), "n", "value")
 
