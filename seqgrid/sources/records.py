@@ -24,11 +24,22 @@ from seqgrid.functions.integers import INT32_MAX, parse_int, tokens
 NULL_CHUNK = 1 << 16
 
 
-def _size_checks(tok: Column, body: Column, names: list[str]) -> tuple[list[Column], Column]:
+def header_token(text: Column, i: int) -> Column:
+    """Token ``i`` (0-based) of a text, '' when it has fewer tokens.
+
+    Only the header is read, so rejected records are classified without
+    splitting their whole text.  Java's ``\\s`` is exactly ASCII whitespace.
+    """
+    pattern = r"^\s*" + r"\S+\s+" * i + r"(\S+)"
+    return F.regexp_extract(text, pattern, 1)
+
+
+def _size_checks(body: Column, names: list[str]) -> tuple[list[Column], Column]:
     """Header sizes read from the first tokens, and the rejection reason."""
-    sizes = [parse_int(F.get(tok, i)) for i in range(len(names))]
+    heads = [header_token(body, i) for i in range(len(names))]
+    sizes = [parse_int(h) for h in heads]
     reason = (F.when(body.isNull(), F.lit("null_body"))
-              .when(F.size(tok) == 0, F.lit("empty_body")))
+              .when(heads[0] == "", F.lit("empty_body")))
     for name, size in zip(names, sizes):
         reason = (reason.when(size.isNull(), F.lit(f"bad_{name}"))
                   .when((size < 1) | (size > INT32_MAX), F.lit(f"{name}_out_of_range")))
@@ -59,12 +70,11 @@ def read_sequences(records: DataFrame, id_col: str, text_col: str,
     ``reason``.
     """
     keep = keep or []
-    base = records.select(id_col, *keep, F.col(text_col).alias("_text"),
-                          tokens(F.col(text_col)).alias("_tok"))
-    (n,), reason = _size_checks(F.col("_tok"), F.col("_text"), ["length"])
-    headed = base.select(id_col, *keep, "_tok", n.alias("n"), reason.alias("reason"))
+    (n,), reason = _size_checks(F.col(text_col), ["length"])
+    headed = records.select(id_col, *keep, text_col, n.alias("n"), reason.alias("reason"))
     quarantine = headed.where(F.col("reason").isNotNull()).select(id_col, *keep, "reason")
-    ok = headed.where(F.col("reason").isNull())
+    ok = (headed.where(F.col("reason").isNull())
+          .select(id_col, *keep, "n", tokens(F.col(text_col)).alias("_tok")))
     present = ok.select(id_col, *keep, F.posexplode(F.slice("_tok", 2, F.col("n").cast("int"))).alias("k", "_t"))
     present = present.select(id_col, *keep, F.col("k").cast("bigint").alias("k"), parse_int(F.col("_t")).alias("value"))
     missing = _null_tail(ok, [id_col, *keep], (F.size("_tok") - 1).cast("bigint"), F.col("n"))
@@ -80,12 +90,12 @@ def read_matrices(records: DataFrame, id_col: str, text_col: str,
     ``(id, *keep, row_idx, col_idx, rows_n, cols_n, value)``.
     """
     keep = keep or []
-    base = records.select(id_col, *keep, F.col(text_col).alias("_text"),
-                          tokens(F.col(text_col)).alias("_tok"))
-    (r, c), reason = _size_checks(F.col("_tok"), F.col("_text"), ["rows", "cols"])
-    headed = base.select(id_col, *keep, "_tok", r.alias("rows_n"), c.alias("cols_n"), reason.alias("reason"))
+    (r, c), reason = _size_checks(F.col(text_col), ["rows", "cols"])
+    headed = records.select(id_col, *keep, text_col, r.alias("rows_n"), c.alias("cols_n"), reason.alias("reason"))
     quarantine = headed.where(F.col("reason").isNotNull()).select(id_col, *keep, "reason")
-    ok = headed.where(F.col("reason").isNull()).withColumn("_cells", F.col("rows_n") * F.col("cols_n"))
+    ok = (headed.where(F.col("reason").isNull())
+          .select(id_col, *keep, "rows_n", "cols_n", tokens(F.col(text_col)).alias("_tok"))
+          .withColumn("_cells", F.col("rows_n") * F.col("cols_n")))
     dims = [id_col, *keep, "rows_n", "cols_n"]
     take = F.least(F.col("_cells"), F.size("_tok").cast("bigint")).cast("int")
     present = ok.select(*dims, F.posexplode(F.slice("_tok", 3, take)).alias("k", "_t"))
