@@ -177,3 +177,43 @@ def previous_visits(tracked: DataFrame, bucket_ticks: int = DEFAULT_BUCKET) -> D
     return running(cells, ["session_id", "run", "cx", "cy"], ORDER, idiv(F.col("tick"), bucket_ticks), {
         "prev": ("max_before", F.when(F.col("kind") == READING, F.struct(F.col("tick"), F.col("rn")))),
     })
+
+
+# Default board of the game, used when no size is given.
+DEFAULT_WIDTH, DEFAULT_HEIGHT = 46, 20
+
+
+def running_positions(moves: DataFrame, order: list[str], by: list[str], bucket: Column,
+                      dx: str = "dx", dy: str = "dy") -> DataFrame:
+    """Positions from displacements: ``x, y`` after each row's move, from (0, 0).
+
+    ``bucket`` cuts each group's order into ranges (say ``step div 65536``),
+    so a group holding a large share of all rows is spread over many tasks.
+    """
+    return running(moves, by, order, bucket, {
+        "x": ("sum", F.col(dx).cast("bigint")), "y": ("sum", F.col(dy).cast("bigint"))})
+
+
+def bounds_exits(points: DataFrame, by: list[str], step: str = "step",
+                 width: int = DEFAULT_WIDTH, height: int = DEFAULT_HEIGHT) -> DataFrame:
+    """``by, step, x, y``: each group's first point outside ``[0, width) x [0, height)``."""
+    outside = (F.col("x") < 0) | (F.col("x") >= width) | (F.col("y") < 0) | (F.col("y") >= height)
+    first = points.where(outside).groupBy(*by).agg(F.min(F.struct(step, "x", "y")).alias("_f"))
+    return first.select(*by, F.col(f"_f.{step}").alias(step), "_f.x", "_f.y")
+
+
+def cell_matches(points: DataFrame, targets: DataFrame, by: list[str], target_id: str = "target_id") -> DataFrame:
+    """Every point paired with each target on the same cell (equi-join on ``by, x, y``).
+
+    The join key holds the cell, so a busy group is spread over its cells;
+    adaptive execution splits a hot cell.
+    """
+    t = targets.select(*by, target_id, "x", "y")
+    return points.join(t, [*by, "x", "y"], "inner")
+
+
+def occupied_filter(points: DataFrame, occupied: DataFrame, by: list[str], keep: bool = True) -> DataFrame:
+    """The points on (``keep``) or off an occupied cell; a semi or anti join,
+    so a point appears at most once however often its cell is listed."""
+    cells = occupied.select(*by, "x", "y")
+    return points.join(cells, [*by, "x", "y"], "left_semi" if keep else "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqgrid.operators.matrices import transpose
 from seqgrid.operators.sequences import to_lines
-from seqgrid.plans.output import emit
+from seqgrid.plans.output import emit, stored
 from seqgrid.sources.records import read_matrices
 from seqgrid.sources.tables import read
 
@@ -33,12 +33,14 @@ def row_lines(cells: DataFrame) -> DataFrame:
 def matrix_transpose_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transpose every accepted matrix and write original and transposed rows as lines."""
     cells, quarantine = matrix_cells(spark, data_dir)
+    # Both line exports and the table read the parsed cells: parse once.
+    cells = stored(cells, "matrix-cells")
     original = row_lines(cells)
     transposed = row_lines(transpose(cells))
     return emit(spark, "matrix_transpose_export",
                 {"transposed": transposed, "quarantine": quarantine}, main="transposed",
                 lines={"original_lines": (original.orderBy("sub_id", "row_idx"), "line"),
-                       "transposed_lines": (transposed.orderBy("sub_id", "row_idx"), "line")})
+                       "transposed_lines": (transposed, "line")})
 
 
 def matrix_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:

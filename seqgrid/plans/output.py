@@ -56,11 +56,12 @@ def emit(spark: SparkSession, job: str, tables: dict[str, DataFrame], main: str,
     """Write ``tables`` (parquet) and ``lines`` (text) for one run of ``job``
     and return the ``main`` table as written."""
     base = run_dir(spark, job)
-    result = None
+    written = {}
     for name, df in tables.items():
-        written = write_parquet(df, f"{base}/{name}")
-        if name == main:
-            result = written
+        written[name] = write_parquet(df, f"{base}/{name}")
+    # A line export of a table just written reads the written files instead
+    # of computing the table again.
+    same = {id(df): written[name] for name, df in tables.items()}
     for name, (df, column) in (lines or {}).items():
-        write_lines(df, column, f"{base}/{name}")
-    return result
+        write_lines(same.get(id(df), df), column, f"{base}/{name}")
+    return written[main]

@@ -171,3 +171,21 @@ def test_running_scan_equals_plain_windows(spark):
                                              .rowsBetween(Window.unboundedPreceding, 0))).drop("_seg"))
     cols = ["k", "t", "s", "m", "mb", "g"]
     assert sorted(out.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_point_operators(spark):
+    from seqgrid.operators import tracks as T
+    moves = spark.createDataFrame([(1, s, dx, dy) for s, (dx, dy) in enumerate(
+        [(1, 0), (0, 1), (0, 1), (0, 1), (-1, 0), (0, -1), (1, 0)], start=1)] + [(2, 1, -1, 0)],
+        "entity long, step long, dx int, dy int")
+    pos = T.running_positions(moves, ["step"], ["entity"], F.floor(F.col("step") / 3))
+    got = {(r.entity, r.step): (r.x, r.y) for r in pos.collect()}
+    assert got[(1, 7)] == (1, 2) and got[(1, 4)] == (1, 3) and got[(2, 1)] == (-1, 0)
+    exits = {r.entity: (r.step, r.x, r.y) for r in T.bounds_exits(pos, ["entity"], width=2, height=3).collect()}
+    assert exits == {1: (4, 1, 3), 2: (1, -1, 0)}
+    targets = spark.createDataFrame([(1, 10, 1, 2), (1, 11, 1, 2), (1, 12, 5, 5)], "entity long, target_id long, x long, y long")
+    matches = sorted((r.step, r.target_id) for r in T.cell_matches(pos, targets, ["entity"]).collect())
+    assert matches == [(3, 10), (3, 11), (7, 10), (7, 11)]
+    on = T.occupied_filter(pos, targets, ["entity"]).count()
+    off = T.occupied_filter(pos, targets, ["entity"], keep=False).count()
+    assert on == 2 and on + off == pos.count()
