@@ -77,8 +77,18 @@ def clean_readings(raw: DataFrame, fields: list[str] | None = None) -> DataFrame
     return finish(summarize(raw, fields), fields)
 
 
+# Reading summaries are stored in this many folders by a hash of the session,
+# so refreshing a few sessions reads only their folders.
+STORE_PARTS = 64
+
+
+def session_part(session: Column, parts: int = STORE_PARTS) -> Column:
+    return F.pmod(F.xxhash64(session), F.lit(parts)).cast("int")
+
+
 class ReadingStore:
-    """An append-only store of reading summaries under ``path``, one folder per run id."""
+    """An append-only store of reading summaries under ``path``: one folder
+    per run id and attempt, split into ``part`` folders by session hash."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -86,11 +96,21 @@ class ReadingStore:
 
     def write(self, raw: DataFrame, run_id: str | int) -> None:
         """Fold ``raw`` rows in as run ``run_id``; writing the same id again supersedes it."""
-        summarize(raw).write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/run={run_id}"))
-
-    def summaries(self) -> DataFrame:
-        return latest_attempts(self.spark.read.parquet(self.path), "run")
-
-    def readings(self) -> DataFrame:
-        """The merged clean reading table."""
-        return finish(merge_summaries(self.summaries()))
+        parts = summarize(raw).withColumn("part", session_part(F.col("session_id")))
+        parts.write.mode("errorifexists").partitionBy("part").parquet(attempt_dir(f"{self.path}/run={run_id}"))
+
+    def summaries(self, sessions: DataFrame | None = None) -> DataFrame:
+        """Summaries of the latest attempt of every run, of ``sessions`` only if given.
+
+        The session filter joins on the ``part`` folder column too, so
+        dynamic partition pruning skips the folders of other sessions.
+        """
+        rows = self.spark.read.parquet(self.path)
+        if sessions is not None:
+            keys = sessions.select("session_id").distinct().withColumn("part", session_part(F.col("session_id")))
+            rows = rows.join(keys, ["part", "session_id"], "left_semi")
+        return latest_attempts(rows, "run").drop("part")
+
+    def readings(self, sessions: DataFrame | None = None) -> DataFrame:
+        """The merged clean reading table (of ``sessions`` only if given)."""
+        return finish(merge_summaries(self.summaries(sessions)))

@@ -64,8 +64,7 @@ class SessionViews:
 def touched_readings(store: ReadingStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(sessions, readings)``: the batch's sessions and all their merged readings."""
     sessions = batch.select("session_id").distinct()
-    readings = store.readings().join(sessions, "session_id", "left_semi")
-    return sessions, readings
+    return sessions, store.readings(sessions)
 
 
 def track_of(readings: DataFrame, spawns: DataFrame | None = None) -> DataFrame:
