@@ -182,13 +182,15 @@ def submission_resubmits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accepted submissions with the same program and parsed values.
 
     Each submission's values are folded into one canonical text (its own
-    bounded group) and submissions are grouped by program and that text.
+    bounded group) and submissions are grouped by program, length and the
+    SHA-256 of that text, so a shuffle key is 32 bytes however long the
+    submission.
     """
     values, _ = array_values(spark, data_dir)
     subs = read(spark, data_dir, "array_submissions").dropDuplicates(["sub_id"]).select("sub_id", "submitted_at")
     lines = seq.to_lines(values, "value", [F.col("pos")], ["sub_id", "program"])
-    keyed = lines.join(subs, "sub_id", "inner")
-    groups = keyed.groupBy("program", "n", "line").agg(
+    keyed = lines.select("sub_id", "program", "n", F.sha2("line", 256).alias("digest")).join(subs, "sub_id", "inner")
+    groups = keyed.groupBy("program", "n", "digest").agg(
         F.min("sub_id").alias("first_sub_id"),
         F.count(F.lit(1)).alias("copies"),
         F.min("submitted_at").alias("first_at"),
