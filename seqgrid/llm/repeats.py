@@ -5,14 +5,16 @@ others from them.  Here the samples are anchors: the position with the least
 hash among those where a 50-byte window can hold a 12-byte string.  Equal
 windows have equal anchors at the same place, so windows meet by their anchor.
 
-1. Each block of texts writes runs of tuples: an anchor's document, position
-   and the bytes of all windows that it stands for.  Spark's shuffle files hold
-   these runs on disk and bring the tuples of an anchor together.
-2. Each bucket sorts what follows and what precedes its anchors, with the
+1. A first exchange of short hashes tells which anchors occur in more than one
+   document.  Most do not, and need nothing more.
+2. The others write tuples: an anchor's document, position and the bytes of all
+   windows that it stands for.  Spark's shuffle files hold these runs on disk
+   and bring the tuples of an anchor together.
+3. Each bucket sorts what follows and what precedes its anchors, with the
    lengths of the common prefixes of neighbours.  Windows are never sorted as
    strings: whether two are equal follows from those lengths, one step further
    left from the anchor each time.
-3. The marked windows go back to their documents, which drop the bytes.
+4. The marked windows go back to their documents, which drop the bytes.
 
 Nothing is sampled away: every 50-byte string of every text belongs to exactly
 one anchor.
@@ -21,7 +23,7 @@ one anchor.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,20 @@ from seqgrid.llm.text import Texts, blocks, mix
 LENGTH = 50
 ANCHOR = 12
 STEPS = LENGTH - ANCHOR + 1  # places of an anchor in a window; one bit each
+# Text per bucket of documents, and texts that are looked at together.
 BUCKET_BYTES = 10 << 20
+BLOCK = 2 << 20
 _TUPLES = ("ids", "rows", "doc", "at", "left", "size", "bytes")
 _PLACE = np.uint64((1 << 31) - 1)
+_LISTS = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), ("low", pa.binary()), ("high", pa.binary())])
+_FLAGS = pa.schema([("home", pa.int64()), ("bucket", pa.int64()), ("n", pa.int64()), ("flags", pa.binary())])
+_MARKS = pa.schema([("home", pa.int64()), ("marks", pa.binary())])
+_PACKED = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), ("n", pa.int64()), ("marks", pa.binary()), *((c, pa.binary()) for c in _TUPLES)])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int64(): "long", pa.binary(): "binary", pa.string(): "string"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -76,14 +89,78 @@ def _bytes_of(ranges_start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(ranges_start - np.cumsum(size) + size, size)
 
 
-def write_tuples(block: pa.RecordBatch, buckets: int) -> Iterator[dict]:
+def _places(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each anchor, and a code of 40 bits within the bucket."""
+    code = mix(hashes)
+    return (code % np.uint64(buckets)).astype(np.int64), code // np.uint64(buckets) & np.uint64((1 << 40) - 1)
+
+
+def _listed(docs: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct anchors of a group of documents, sorted by bucket and code, and whether two of the documents have it."""
+    found = [np.zeros((3, 0), np.uint64)]
+    for block in blocks(docs.to_batches(), size=BLOCK):
+        texts = Texts(block.column("text"))
+        start, _, _, hashes = anchored_runs(texts)
+        bucket, code = _places(hashes, buckets)
+        doc = np.searchsorted(texts.offsets, start, side="right") - 1
+        found.append(np.stack([bucket.astype(np.uint64), code, block.column("row").to_numpy()[doc].view(np.uint64)]))
+    bucket, code, row = np.concatenate(found, axis=1)
+    order = np.lexsort((row, code, bucket))
+    bucket, code, row = bucket[order], code[order], row[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (code[1:] != code[:-1]) | (bucket[1:] != bucket[:-1])
+    head = np.flatnonzero(new)
+    last = np.append(head[1:], len(row))[:len(head)] - 1
+    return bucket[head].astype(np.int64), code[head], row[head] != row[last]
+
+
+def list_anchors(docs: pa.Table, buckets: int) -> pa.Table:
+    """One row per bucket with the sorted codes of a group of documents."""
+    home = docs.column("home")[0].as_py()
+    bucket, code, _ = _listed(docs, buckets)
+    edges = np.searchsorted(bucket, np.arange(buckets + 1))
+    rows = [{"bucket": b, "home": home, "low": code[x:y].astype(np.uint32).tobytes(), "high": (code[x:y] >> np.uint64(32)).astype(np.uint8).tobytes()}
+            for b, (x, y) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if x < y]
+    return pa.Table.from_pylist(rows, _LISTS)
+
+
+def find_shared(lists: pa.Table) -> pa.Table:
+    """For each list of one bucket, a bit per code that tells whether another list has it too."""
+    rows = lists.to_pylist()
+    codes = [np.frombuffer(r["low"], np.uint32) | np.frombuffer(r["high"], np.uint8).astype(np.uint64) << np.uint64(32) for r in rows]
+    _, which, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    shared = np.split(times[which] > 1, np.cumsum([len(c) for c in codes])[:-1])
+    return pa.Table.from_pylist([{"home": r["home"], "bucket": r["bucket"], "n": len(f), "flags": np.packbits(f).tobytes()}
+                                 for r, f in zip(rows, shared)], _FLAGS)
+
+
+def write_shared(docs: pa.Table, flags: pa.Table, buckets: int) -> pa.Table:
+    """The packed tuples and marks of a group of documents, for anchors that occur in several documents."""
+    rows = []
+    if docs.num_rows:
+        bucket, code, near = _listed(docs, buckets)
+        parts = sorted(flags.to_pylist(), key=lambda r: r["bucket"])
+        far = [np.unpackbits(np.frombuffer(r["flags"], np.uint8), count=r["n"]).astype(bool) for r in parts]
+        wanted = near | np.concatenate([np.zeros(0, bool), *far])
+        keys = np.sort((bucket.astype(np.uint64) << np.uint64(40) | code)[wanted])
+        for block in blocks(docs.to_batches(), size=BLOCK):
+            rows += write_tuples(block, buckets, keys)
+    return pa.Table.from_pylist([{"home": r["bucket"]} | r for r in rows], _PACKED)
+
+
+def write_tuples(block: pa.RecordBatch, buckets: int, wanted: np.ndarray) -> Iterator[dict]:
     """Rows of packed tuples per bucket, and of packed marks for what the block settles itself."""
     texts = Texts(block.column("text"))
     ids = block.column("id").fill_null(2 ** 63 - 1).to_numpy(zero_copy_only=False)
     rows = block.column("row").to_numpy()
     start, end, anchor, hashes = anchored_runs(texts)
-    if not len(start):
+    bucket, code = _places(hashes, buckets)
+    keys = bucket.astype(np.uint64) << np.uint64(40) | code
+    at = np.minimum(np.searchsorted(wanted, keys), max(0, len(wanted) - 1))
+    shared = wanted[at] == keys if len(wanted) else np.zeros(len(keys), bool)
+    if not shared.any():
         return
+    start, end, anchor, bucket = (x[shared] for x in (start, end, anchor, bucket))
     doc = np.searchsorted(texts.offsets, start, side="right") - 1
     # Of equal runs, only the smallest document's leave the block: all others repeat it.
     order = np.lexsort((ids[doc], same := texts.hashes(start, end)))
@@ -95,7 +172,6 @@ def write_tuples(block: pa.RecordBatch, buckets: int) -> Iterator[dict]:
     one = np.uint64(1)
     every = (one << high + one) - (one << low)
     yield from pack_marks(rows[doc[settled]], (anchor - texts.offsets[doc])[settled], every[settled], buckets)
-    bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
     bucket[settled] = buckets
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -171,13 +247,13 @@ def repeated_windows(doc: np.ndarray, left: np.ndarray, size: np.ndarray, data:
     return marks
 
 
-def mark_bucket(table: pa.Table, buckets: int) -> list[dict]:
+def mark_bucket(table: pa.Table, buckets: int) -> pa.Table:
     """Packed marks of one bucket's tuples; marks that blocks settled pass through."""
-    rows = [r for r in table.to_pylist()]
-    out = [{"bucket": r["home"], "marks": r["marks"]} for r in rows if r["marks"] is not None]
+    rows = table.to_pylist()
+    out = [{"home": r["home"], "marks": r["marks"]} for r in rows if r["marks"] is not None]
     rows = [r for r in rows if r["marks"] is None]
     if not rows:
-        return out
+        return pa.Table.from_pylist(out, _MARKS)
     codec = pa.Codec("zstd")
     read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
     ids, keys, doc = read("ids", np.int64), read("rows", np.int64), read("doc", np.uint32)
@@ -188,33 +264,33 @@ def mark_bucket(table: pa.Table, buckets: int) -> list[dict]:
     data = np.concatenate([np.frombuffer(codec.decompress(r["bytes"], r["n"]), np.uint8) for r in rows])
     marks = repeated_windows(np.concatenate(ids)[doc], left, size, data)
     hit = marks > 0
-    return out + list(pack_marks(np.concatenate(keys)[doc[hit]], at[hit], marks[hit], buckets))
+    found = pack_marks(np.concatenate(keys)[doc[hit]], at[hit], marks[hit], buckets)
+    return pa.Table.from_pylist(out + [{"home": r["bucket"], "marks": r["marks"]} for r in found], _MARKS)
 
 
-def strip(docs: pa.Table, marks: pa.Table, with_text: bool) -> dict[str, list]:
-    """The digest columns, and the remaining text, of one bucket's documents."""
-    column = docs.column("text").combine_chunks()
-    texts = Texts(column if isinstance(column, pa.Array) else pa.array([], pa.string()))
-    keys = docs.column("row").to_numpy()
+def strip(docs: pa.Table, marks: pa.Table, with_text: bool) -> Iterator[dict]:
+    """The digest columns, and the remaining text, of one group's documents, block by block."""
     packed = [np.frombuffer(m, np.int64).reshape(3, -1) for m in marks.column("marks").to_pylist()]
-    row, at, windows = np.concatenate(packed, axis=1) if packed else np.zeros((3, 0), np.int64)
-    order = np.argsort(keys, kind="stable")
-    low, high = np.searchsorted(keys[order], row), np.searchsorted(keys[order], row, side="right")
-    times = high - low  # repeated rows share their marks
-    doc = order[_bytes_of(low, times)]
-    anchor, windows = texts.offsets[doc] + np.repeat(at, times), np.repeat(windows, times)
-    edges = np.zeros(len(texts.data) + 1, np.int64)
-    for k in range(STEPS):
-        start = anchor[windows >> k & 1 == 1] - k
-        edges += np.bincount(start, minlength=len(edges)) - np.bincount(start + LENGTH, minlength=len(edges))
-    gone = np.cumsum(edges[:-1]) > 0
-    spans = np.bincount(texts.runs(gone)[0], minlength=texts.n)
-    removed = texts.totals(gone)
-    left, bounds = texts.data[~gone].tobytes(), np.concatenate([[0], np.cumsum(np.diff(texts.offsets) - removed)]).tolist()
-    kept = [left[a:b] for a, b in zip(bounds, bounds[1:])]
-    out = {"id": docs.column("id"), "n_bytes": np.diff(texts.offsets), "n_removed": removed, "n_spans": spans,
-           "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
-    return out | ({"kept_text": [k.decode("utf-8", "replace") for k in kept]} if with_text else {})
+    marked = np.concatenate([np.zeros((3, 0), np.int64), *packed], axis=1)
+    marked = marked[:, np.argsort(marked[0], kind="stable")]
+    for block in blocks(docs.to_batches(), size=BLOCK):
+        texts, keys = Texts(block.column("text")), block.column("row").to_numpy()
+        first = np.searchsorted(marked[0], keys)
+        times = np.searchsorted(marked[0], keys, side="right") - first
+        at = _bytes_of(first, times)
+        anchor, windows = np.repeat(texts.offsets[:-1], times) + marked[1, at], marked[2, at]
+        edges = np.zeros(len(texts.data) + 1, np.int64)
+        for k in range(STEPS):
+            start = anchor[windows >> k & 1 == 1] - k
+            edges += np.bincount(start, minlength=len(edges)) - np.bincount(start + LENGTH, minlength=len(edges))
+        gone = np.cumsum(edges[:-1]) > 0
+        removed = texts.totals(gone)
+        left, bounds = texts.data[~gone].tobytes(), np.concatenate([[0], np.cumsum(np.diff(texts.offsets) - removed)]).tolist()
+        kept = [left[a:b] for a, b in zip(bounds, bounds[1:])]
+        out = {"id": block.column("id"), "n_bytes": np.diff(texts.offsets), "n_removed": removed,
+               "n_spans": np.bincount(texts.runs(gone)[0], minlength=texts.n),
+               "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
+        yield out | ({"kept_text": [k.decode("utf-8", "replace") for k in kept]} if with_text else {})
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", with_text: bool = False) -> DataFrame:
@@ -230,20 +306,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = source.withColumn("row", F.xxhash64("id", "text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 8
-    names = {"bucket": pa.int64(), "home": pa.int64(), "n": pa.int64(), "marks": pa.binary(), **dict.fromkeys(_TUPLES, pa.binary())}
-    packed = "bucket long, marks binary"
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            for row in write_tuples(block, buckets):
-                yield pa.RecordBatch.from_pylist([{"home": row["bucket"]} | row], pa.schema(names))
-
-    def mark(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(mark_bucket(table, buckets), pa.schema({"bucket": pa.int64(), "marks": pa.binary()}))
-
-    result = f"id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string{', kept_text string' * with_text}"
-    tuples = source.mapInArrow(write, "bucket long, home long, n long, marks binary, " + ", ".join(f"{c} binary" for c in _TUPLES))
-    marks = tuples.groupBy("bucket").applyInArrow(mark, packed)
-    homes = source.withColumn("bucket", F.pmod("row", F.lit(buckets)))
-    return (homes.groupBy("bucket").cogroup(marks.groupBy("bucket"))
-            .applyInArrow(lambda d, m: pa.table(strip(d, m, with_text)), result).withColumnRenamed("id", doc_id))
+    # All three steps read the same shuffled documents.
+    homes = source.withColumn("home", F.pmod("row", F.lit(buckets))).groupBy("home")
+    lists = homes.applyInArrow(lambda d: list_anchors(d, buckets), _ddl(_LISTS))
+    flags = lists.groupBy("bucket").applyInArrow(find_shared, _ddl(_FLAGS))
+    tuples = homes.cogroup(flags.groupBy("home")).applyInArrow(lambda d, f: write_shared(d, f, buckets), _ddl(_PACKED))
+    marks = tuples.groupBy("bucket").applyInArrow(lambda t: mark_bucket(t, buckets), _ddl(_MARKS))
+    result = pa.schema([("id", pa.int64()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")), ("kept_sha256", pa.string()),
+                        *[("kept_text", pa.string())] * with_text])
+    cut = lambda d, m: pa.Table.from_batches([pa.record_batch(r, result) for r in strip(d, m, with_text)], result)
+    return homes.cogroup(marks.groupBy("home")).applyInArrow(cut, _ddl(result)).withColumnRenamed("id", doc_id)
