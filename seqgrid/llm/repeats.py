@@ -2,7 +2,7 @@
 
 Suffix sorting by induction orders a few sampled suffixes and derives all
 others from them.  Here the samples are anchors: the position with the least
-hash among those where a 50-byte window can hold a 12-byte string.  Equal
+hash among those where a 50-byte window can hold a 24-byte string.  Equal
 windows have equal anchors at the same place, so windows meet by their anchor.
 
 1. A first exchange of short hashes tells which anchors occur in more than one
@@ -33,10 +33,10 @@ from pyspark.sql import functions as F
 from seqgrid.llm.text import Texts, blocks, mix
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 24
 STEPS = LENGTH - ANCHOR + 1  # places of an anchor in a window; one bit each
 # Text per bucket of documents, and texts that are looked at together.
-BUCKET_BYTES = 10 << 20
+BUCKET_BYTES = 6 << 20
 BLOCK = 2 << 20
 _TUPLES = ("ids", "rows", "doc", "at", "left", "size", "bytes")
 _PLACE = np.uint64((1 << 31) - 1)
@@ -52,10 +52,12 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 12 bytes from each position on."""
+    """A hash of the 24 bytes from each position on."""
     padded = np.concatenate([data, np.zeros(ANCHOR, np.uint8)])
-    eight = np.ndarray(len(data) + 4, "<u8", padded, strides=(1,)).copy()
-    value = eight[:len(data)] * np.uint64(0x9E3779B97F4A7C15) ^ eight[4:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    eight = np.ndarray(len(data) + 16, "<u8", padded, strides=(1,)).copy()
+    value = eight[:-16] * np.uint64(0x9E3779B97F4A7C15)
+    value ^= eight[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    value = (value ^ value >> np.uint64(31)) + eight[16:] * np.uint64(0xD6E8FEB86659FD93)
     return (value ^ value >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
