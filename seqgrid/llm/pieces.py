@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from seqgrid.llm.text import Texts, blocks
 
 SPACE = "▁"
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 # Words whose ids a worker remembers before it starts anew.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000
 
 
 class Pieces:
