@@ -191,13 +191,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = stored(candidate_pairs(single), "near-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    units = stored(bags(source.join(wanted, "id", "left_semi"), "id", "text").dropDuplicates(["id"]), "near-bags")
+    # The candidates grow with the corpus, so they are not broadcast, however few they are in a small one.
+    texts = source.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    units = stored(bags(texts, "id", "text"), "near-bags")
     shared = F.size(F.array_intersect("left", "right"))
     links = stored(pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("left")), "a")
                    .join(units.select(F.col("id").alias("b"), F.col("units").alias("right")), "b")
                    .where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"), "near-links")
     counts = links.select(F.explode(F.array("a", "b")).alias("bag_id")).groupBy("bag_id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = components(links).select(F.col("id").alias("bag_id"), "root").join(counts, "bag_id")
+    groups = stored(components(links).select(F.col("id").alias("bag_id"), "root").join(counts, "bag_id"), "near-groups")
     placed = stored(members.join(groups, "bag_id", "left")
                     .select("id", F.coalesce("root", "bag_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
                     "near-placed")
