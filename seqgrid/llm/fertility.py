@@ -152,7 +152,7 @@ def judge(docs: DataFrame, vocabularies: dict[str, bytes], keep: list[str], lang
     measured = stored(measure(docs, vocabularies, carried), "token-figures")
     by = F.coalesce(F.col("row")[language].cast("string"), F.lit(""))
     limits = bands(measured, by, len(vocabularies), width)
-    joined = measured.withColumn("band", by).join(limits, "band", "left")
+    joined = measured.withColumn("band", by).join(F.broadcast(limits), "band", "left")  # one row per language
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     inside = F.lit(True)
     for i in range(len(vocabularies)):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SPACES = b" \t\n\v\f\r"
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -61,6 +61,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # a worker keeps what it once used otherwise
 
 
 class Texts:
