@@ -92,6 +92,19 @@ def exact_median(df: DataFrame, col: str, by: list[str]) -> DataFrame:
     return out if by else out.drop("_all")
 
 
+def exact_mean(total: Column, n: Column) -> Column:
+    """``total / n`` rounded once: sums under 2^53 divide as doubles, larger ones as decimals."""
+    small = F.abs(total) < 2 ** 53
+    whole = F.call_function("div", total, n).cast("decimal(20,0)")
+    rest = ((total - whole * n).cast("decimal(20,0)") / n.cast("decimal(20,0)")).cast("decimal(18,17)")
+    return F.when(small, total.cast("double") / n).otherwise((whole + rest).cast("double"))
+
+
+def deviation(total: Column, squares: Column, n: Column) -> Column:
+    """Sample deviation from sums of distances to a whole number near the mean; NULL for one value."""
+    return F.when(n > 1, F.sqrt(F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))))
+
+
 def describe(df: DataFrame, col: str, by: list[str], bounded: bool = False,
              extremes: bool = False, distinct_of: str | None = None) -> DataFrame:
     """``by, [groups,] n, mean, median, stddev[, min, max]`` of non-NULL values.
@@ -103,22 +116,27 @@ def describe(df: DataFrame, col: str, by: list[str], bounded: bool = False,
     v = F.col(col)
     rows, key = _key(df.where(v.isNotNull()), by)
     aggs = [F.count(F.lit(1)).alias("n"),
-            F.sum(v.cast("decimal(38,0)")).alias("_sum"),
-            F.stddev_samp(v.cast("double")).alias("stddev")]
+            F.sum(v.cast("decimal(38,0)")).alias("_sum")]
     if extremes:
         aggs += [F.min(v).alias("min"), F.max(v).alias("max")]
     if distinct_of:
         aggs.append(F.count_distinct(F.col(distinct_of)).alias("groups"))
     if bounded:
         aggs.append(F.array_sort(F.collect_list(v)).alias("_sorted"))
-    stats = rows.groupBy(*key).agg(*aggs).withColumn(
-        "mean", F.col("_sum").cast("double") / F.col("n"))
+    stats = (rows.groupBy(*key).agg(*aggs).withColumn("mean", exact_mean(F.col("_sum"), F.col("n")))
+             .withColumn("_anchor", F.expr("_sum div n")))
     if bounded:
+        away = lambda x: (x.cast("decimal(20,0)") - F.col("_anchor")).cast("double")
+        total = lambda f: F.aggregate("_sorted", F.lit(0.0), lambda a, x: a + f(away(x)))
+        stats = stats.withColumn("stddev", deviation(total(lambda d: d), total(lambda d: d * d), F.col("n")))
         lo = F.element_at("_sorted", (idiv(F.col("n") - 1, 2) + 1).cast("int"))
         hi = F.element_at("_sorted", (idiv(F.col("n"), 2) + 1).cast("int"))
         stats = stats.withColumn("median", mid_average(lo, hi))
     else:
-        stats = stats.join(exact_median(rows, col, key), key, "inner")
+        away = (v.cast("decimal(20,0)") - F.col("_anchor")).cast("double")
+        spread = (rows.join(stats.select(*key, "_anchor"), key).groupBy(*key)
+                  .agg(deviation(F.sum(away), F.sum(away * away), F.count(F.lit(1))).alias("stddev")))
+        stats = stats.join(spread, key).join(exact_median(rows, col, key), key)
     cols = [*by] + (["groups"] if distinct_of else []) + ["n", "mean", "median", "stddev"]
     if extremes:
         cols += ["min", "max"]

@@ -10,7 +10,7 @@ tables, or on keys that include the tick or cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.integers import idiv
@@ -127,11 +127,16 @@ def keycode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("keycode", decode(F.col("keycode")).alias("cmd"), "readings", "sessions", "first_tick")
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.expr(f"unix_seconds({ts}) div 86400").cast("int"))
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: sessions started, their players, clean readings, active sessions."""
-    started = read(spark, data_dir, "game_sessions").groupBy(F.to_date("started_at").alias("day")).agg(
+    started = read(spark, data_dir, "game_sessions").groupBy(utc_day("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("started"), F.count_distinct("player_id").alias("players"))
-    active = readings(spark, data_dir, ["client_ts"]).groupBy(F.to_date("client_ts").alias("day")).agg(
+    active = readings(spark, data_dir, ["client_ts"]).groupBy(utc_day("client_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("session_id").alias("active"))
     out = started.join(active, "day", "full")
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -141,7 +146,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_players(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact readings and HyperLogLog++ estimate of distinct players."""
     rows = readings(spark, data_dir, ["player_id", "client_ts"]).where(F.col("player_id").isNotNull())
-    return rows.groupBy(F.to_date("client_ts").alias("day")).agg(
+    return rows.groupBy(utc_day("client_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("player_id", rsd).cast("double").alias("players_est"))
 

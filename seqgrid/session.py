@@ -7,8 +7,6 @@ jobs are written against (UTC, adaptive execution with skew-join splitting).
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +14,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seqgrid") -> SparkSession:
-    """A single-machine session configured like the cluster the jobs target."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seqgrid",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A single-machine session configured like the cluster the jobs target.
+
+    ``checkpoint_dir`` sets the shared folder where the configuration has none.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -32,6 +34,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seqgr
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -40,22 +44,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seqgr
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh private folder, which is then recorded
-    in the session so every later job of the run shares it.
+    It is the session's ``spark.checkpoint.dir``, which has to be set when the
+    session is built.
     """
-    base = spark.conf.get(CHECKPOINT_KEY, None)
+    base = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if base:
-        return base.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    base = tempfile.mkdtemp(prefix="seqgrid-")
-    spark.conf.set(CHECKPOINT_KEY, base)
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    return base
+    return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

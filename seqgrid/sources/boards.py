@@ -28,7 +28,7 @@ def session_boards(sessions: DataFrame) -> DataFrame:
     matched = size_arg.rlike(SIZE_PATTERN)
     w = F.regexp_extract(size_arg, SIZE_PATTERN, 1).try_cast("int")
     h = F.regexp_extract(size_arg, SIZE_PATTERN, 2).try_cast("int")
-    sized = (n == 2) & (F.get(argv, 0) == "-d")
+    sized = (n == 2) & F.get(argv, 0).eqNullSafe("-d")
     parsed_ok = matched & w.isNotNull() & h.isNotNull()
     accepted = (n == 0) | ((n == 2) & ~sized) | (sized & parsed_ok)
     width = F.when(sized, F.when(parsed_ok, w)).when(accepted, F.lit(DEFAULT_WIDTH))

@@ -10,8 +10,9 @@ from seqgrid.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores=8, shuffle_partitions=8, app="seqgrid-tests")
+def spark(tmp_path_factory):
+    return local_session(cores=8, shuffle_partitions=8, app="seqgrid-tests",
+                         checkpoint_dir=str(tmp_path_factory.mktemp("shared")))
 
 
 @pytest.fixture(scope="session")
