@@ -68,7 +68,7 @@ def route(capacity: dict[tuple, int], quotas: dict, uses: int = MAX_USES) -> dic
         room = capacity[start] * (use + 1) - used[start]
         while room:
             # Moving words between sources is free, so any path to an open quota is a cheapest one.
-            came, queue, end = {start: None}, [start], None
+            came, queue, end = {start: start}, [start], start
             for node in queue:
                 if node in quotas:
                     if open_[node] > 0:
@@ -81,10 +81,10 @@ def route(capacity: dict[tuple, int], quotas: dict, uses: int = MAX_USES) -> dic
                     if other not in came:
                         came[other] = node
                         queue.append(other)
-            if end is None:
+            if end == start:
                 break
             path = [end]
-            while came[path[-1]] is not None:
+            while path[-1] != start:
                 path.append(came[path[-1]])
             path.reverse()
             back = [flow[path[k + 1], path[k]] for k in range(1, len(path) - 1, 2)]
