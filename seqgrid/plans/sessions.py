@@ -47,14 +47,17 @@ def boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_track(spark: SparkSession, data_dir: str, spawns: bool = True, with_boards: bool = False,
-               bucket_ticks: int = DEFAULT_BUCKET) -> DataFrame:
-    """The resolved track of every session (readings and placement rows)."""
+               bucket_ticks: int = DEFAULT_BUCKET, running_hits: bool = False) -> DataFrame:
+    """The resolved track of every session (readings and placement rows).
+
+    ``running_hits`` adds each run's hits so far, which takes one more round.
+    """
     clean = readings(spark, data_dir, ["keycode"]).select("session_id", "tick", "cmd")
     spawn_rows = read(spark, data_dir, "berry_spawns") if spawns else None
     board_rows = None
     if with_boards:
         board_rows = boards(spark, data_dir).where(F.col("accepted")).select("session_id", "width", "height")
-    return T.track(T.game_rows(clean, spawn_rows, board_rows), bucket_ticks=bucket_ticks, hits=spawns)
+    return T.track(T.game_rows(clean, spawn_rows, board_rows), bucket_ticks=bucket_ticks, hits=running_hits)
 
 
 # ---------------------------------------------------------------- clean log
@@ -230,7 +233,7 @@ def collisions_table(visited: DataFrame) -> DataFrame:
 
 
 def body_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collisions_table(T.previous_visits(game_track(spark, data_dir)))
+    return collisions_table(T.previous_visits(game_track(spark, data_dir, running_hits=True)))
 
 
 def revisits_table(visited: DataFrame, k: int) -> DataFrame:
@@ -252,7 +255,7 @@ def berry_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     and the run's hits so far; its previous visit on the placement's cell
     (head row included) lies on the body when it is within that many rows.
     """
-    visited = T.previous_visits(game_track(spark, data_dir, with_boards=True))
+    visited = T.previous_visits(game_track(spark, data_dir, with_boards=True, running_hits=True))
     spawn = visited.where((F.col("kind") == T.SPAWN) & F.col("width").isNotNull())
     x, y = F.col("sx"), F.col("sy")
     interior = x.between(1, F.col("width") - 2) & y.between(1, F.col("height") - 2)
@@ -406,7 +409,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player of the session table."""
-    tracked = game_track(spark, data_dir)
+    tracked = game_track(spark, data_dir, running_hits=True)
     per_session = scores_table(tracked).groupBy("session_id").agg(
         F.sum("ticks").alias("ticks"), F.max("score").alias("best_score"), F.sum("hits").alias("hits"))
     sessions = read(spark, data_dir, "game_sessions").select("session_id", "player_id", "started_at")

@@ -69,7 +69,7 @@ def touched_readings(store: ReadingStore, batch: DataFrame) -> tuple[DataFrame,
 
 def track_of(readings: DataFrame, spawns: DataFrame | None = None) -> DataFrame:
     rows = T.game_rows(readings.select("session_id", "tick", "cmd"), spawns)
-    return T.track(rows, hits=spawns is not None)
+    return T.track(rows, hits=False)
 
 
 def current_positions(readings: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def test_walls_and_placements(spark, case):
 def test_small_bucket_changes_nothing(spark, case):
     """Splitting sessions into many tick buckets gives the same track."""
     data_dir, model, _ = case
-    tracked = S.game_track(spark, data_dir, bucket_ticks=7)
+    tracked = S.game_track(spark, data_dir, bucket_ticks=7, running_hits=True)
     got = _rows(tracked.where("kind = 0").select("session_id", "tick", "run", "x", "y", "hits"))
     want = _norm((sid, t, run, x, y, h) for sid, t, _c, _h, _r, _dx, _dy, run, x, y, h in model["ticks"])
     assert got == want
