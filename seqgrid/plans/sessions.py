@@ -384,7 +384,7 @@ def session_figures(tracked: DataFrame, clean: DataFrame) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session of the session table or the log, written as a table."""
     # Scores, exits and collisions all read the track: store it once.
-    tracked = stored(game_track(spark, data_dir, with_boards=True), "session-track")
+    tracked = stored(game_track(spark, data_dir, with_boards=True, running_hits=True), "session-track")
     visited = T.previous_visits(tracked)
     figures = session_figures(tracked, readings(spark, data_dir, ["keycode"]))
     exits = wall_exits_table(tracked).groupBy("session_id").agg(F.count(F.lit(1)).alias("exits"))
@@ -409,7 +409,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player of the session table."""
-    tracked = game_track(spark, data_dir, running_hits=True)
+    tracked = game_track(spark, data_dir)
     per_session = scores_table(tracked).groupBy("session_id").agg(
         F.sum("ticks").alias("ticks"), F.max("score").alias("best_score"), F.sum("hits").alias("hits"))
     sessions = read(spark, data_dir, "game_sessions").select("session_id", "player_id", "started_at")
