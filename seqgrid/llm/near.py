@@ -10,7 +10,9 @@ long text costs one number per shingle.
 Texts that share a band of slots are candidates.  Each bucket of a band
 compares its members with one leader, drawn anew for every band, so a bucket
 of any size gives one pair per member.  The pairs are checked on the shingles
-themselves, and linked texts form classes.
+themselves, and linked texts form classes.  Members of a bucket that are still
+in different classes then meet in small tables, dealt anew every turn, until a
+turn finds no more links.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # A pair at similarity 0.8 shares none of 24 bands of 5 slots with a chance of 0.00007.
 BANDS, ROWS = 24, 5
+TABLE, DEALS = 8, 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,16 +128,47 @@ def sketch(docs: DataFrame, doc_id: str, text: str, bands: int = BANDS, rows: in
     return source.mapInArrow(run, "id long, bag binary, bands array<long>")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), b leading a in some band's bucket; ``sketches`` holds one row per bag."""
-    members = sketches.select("id", F.posexplode("bands").alias("band", "hash"))
-    rank = F.struct(F.xxhash64("id", "band").alias("draw"), "id")
-    leaders = (members.groupBy("band", "hash").agg(F.min(rank)["id"].alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Members of every bucket that holds several texts: ``id``, ``bucket``, its size ``n`` and its ``leader``.
+
+    ``sketches`` holds one row per bag.  A band's hash differs from all other
+    bands' hashes, so it names the bucket alone.
+    """
+    members = sketches.select("id", F.explode("bands").alias("bucket"))
+    rank = F.struct(F.xxhash64("id", "bucket").alias("draw"), "id")
+    leaders = members.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Stored, so that the join sees plain tables on both sides and can split a bucket that holds many texts.
-    leaders = stored(leaders, "band-leaders")
-    return (members.join(leaders, ["band", "hash"]).where("id <> leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+    return stored(members.join(stored(leaders, "band-leaders"), "bucket"), "shared-buckets")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
+def new_pairs(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no class yet.
+
+    Each bucket's members are dealt ``DEALS`` times into tables of about
+    ``TABLE`` seats, and each table compares its members with one of them.  No
+    table grows with its bucket.
+    """
+    deal = F.explode(F.sequence(F.lit(turn * DEALS), F.lit(turn * DEALS + DEALS - 1))).alias("deal")
+    seat = F.pmod(F.xxhash64("id", "bucket", "deal"), F.ceil(F.col("n") / TABLE))
+    seated = (buckets.where("n > 2").join(roots, "id", "left")
+              .select("id", "bucket", "n", F.coalesce("root", "id").alias("root"), deal)
+              .select("id", "root", F.xxhash64("bucket", "deal", seat).alias("table")))
+    rank = F.struct(F.xxhash64("id", "table").alias("draw"), "id", "root")
+    mixed = (seated.groupBy("table").agg(F.min(rank).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("table", F.col("first.id").alias("leader"), F.col("first.root").alias("other")))
+    return _pairs(seated.join(mixed, "table").where("root <> other"))
+
+
+def confirmed(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose bags of shingles are similar enough."""
+    shared = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("left")), "a")
+            .join(units.select(F.col("id").alias("b"), F.col("units").alias("right")), "b")
+            .where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"))
 
 
 def bags(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -188,18 +222,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = stored(mark_groups(sketches.where("bag IS NOT NULL").select("id", "bag"), "id", "bag")
                      .select("id", F.col("keep_id").alias("bag_id")), "near-members")
     single = sketches.join(members.where("id = bag_id").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    pairs = stored(candidate_pairs(single), "near-pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    buckets = shared_buckets(single)
+    pairs = stored(_pairs(buckets.where("id <> leader")), "near-pairs")
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     # The candidates grow with the corpus, so they are not broadcast, however few they are in a small one.
-    texts = source.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    texts = source.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     units = stored(bags(texts, "id", "text"), "near-bags")
-    shared = F.size(F.array_intersect("left", "right"))
-    links = stored(pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("left")), "a")
-                   .join(units.select(F.col("id").alias("b"), F.col("units").alias("right")), "b")
-                   .where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"), "near-links")
+    links = stored(confirmed(pairs, units, similarity), "near-links")
+    roots, turn = components(links), 0
+    while True:
+        turn += 1
+        more = stored(confirmed(new_pairs(buckets, roots, turn), units, similarity), "near-links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
     counts = links.select(F.explode(F.array("a", "b")).alias("bag_id")).groupBy("bag_id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = stored(components(links).select(F.col("id").alias("bag_id"), "root").join(counts, "bag_id"), "near-groups")
+    groups = stored(roots.select(F.col("id").alias("bag_id"), "root").join(counts, "bag_id"), "near-groups")
     placed = stored(members.join(groups, "bag_id", "left")
                     .select("id", F.coalesce("root", "bag_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
                     "near-placed")
