@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 # A pair at similarity 0.8 shares none of 24 bands of 5 slots with a chance of 0.00007.
 BANDS, ROWS = 24, 5
 TABLE, DEALS = 8, 8
+# Words of 64 bits in the bitmap of a text's shingles.
+BITMAP = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,27 +166,45 @@ def new_pairs(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose bags of shingles are similar enough."""
+    """The pairs (a, b) whose bags of shingles are similar enough.
+
+    A bit that one bag sets and the other does not stands for at least one
+    unit that they do not share.  This bound rules most pairs out without
+    their shingles, and never a pair that is similar enough.
+    """
+    side = lambda end: units.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}"))
+    alone = lambda x, y: F.aggregate(F.zip_with(f"bits_{x}", f"bits_{y}", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
+                                     F.lit(0), lambda total, more: total + more)
+    enough = lambda shared, left, right: shared >= similarity * (left + right - shared)
+    most = F.least(F.col("n_a") - alone("a", "b"), F.col("n_b") - alone("b", "a"))
+    # Stored, so that Spark knows how few pairs are left when it picks the joins with the shingles.
+    close = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(enough(most, F.col("n_a"), F.col("n_b")))
+                   .select("a", "b"), "near-close")
+    left = close.join(units.select(F.col("id").alias("a"), F.col("units").alias("left")), "a")
+    right = close.join(units.select(F.col("id").alias("b"), F.col("units").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("left")), "a")
-            .join(units.select(F.col("id").alias("b"), F.col("units").alias("right")), "b")
-            .where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b"))
+    return left.join(right, ["a", "b"]).where(enough(shared, F.size("left"), F.size("right"))).select("a", "b")
 
 
 def bags(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Id and ``units``, the codes of all shingle weight."""
+    """Id, ``units`` (the codes of all shingle weight), their number ``n`` and ``bits``, a bitmap of the codes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             texts = Texts(block.column("text"))
             owner, units = shingles(texts)
             edges = np.searchsorted(owner, np.arange(texts.n + 1)).astype(np.int32)
+            bits = np.zeros(texts.n * BITMAP, np.uint64)
+            np.bitwise_or.at(bits, owner * BITMAP + (units >> np.uint64(6)).astype(np.int64) % BITMAP,
+                             np.uint64(1) << (units & np.uint64(63)))
+            starts = np.arange(0, texts.n * BITMAP + 1, BITMAP, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.ListArray.from_arrays(edges, pa.array(units.view(np.int64)))],
-                names=["id", "units"])
+                [block.column("id"), pa.array(np.diff(edges)), pa.ListArray.from_arrays(starts, pa.array(bits.view(np.int64))),
+                 pa.ListArray.from_arrays(edges, pa.array(units.view(np.int64)))],
+                names=["id", "n", "bits", "units"])
 
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    return source.mapInArrow(run, "id long, units array<long>")
+    return source.mapInArrow(run, "id long, n int, bits array<long>, units array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
