@@ -81,6 +81,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == root | {900: 900, 901: 901, 902: 902, 903: 902}
 
 
+def test_edits_that_only_resemble_their_original_share_its_class(spark):
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for n in range(1, 81):
+        edit = list(original)
+        for k in range(6):  # 266 of 326 shingles stay; two edits share far fewer
+            edit[(n * 7 + k * 48) % 290 + 5] = f"edit{n}x{k}"
+        rows.append((n, " ".join(edit)))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     bags = ["a b c d e f g h i j k l " * 3 + "m n o p q r s t u v", "a b c d e f g h i j k l " * 3 + "q z y x u v"]
     owner, units = near.shingles(near.Texts(pa.array(bags)))
