@@ -206,6 +206,15 @@ def berry_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_table(game_track(spark, data_dir))
 
 
+def cell_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every head position with all berries ever placed on its cell in the same session."""
+    points = T.positions(game_track(spark, data_dir, spawns=False)).select("session_id", "tick", "run", "x", "y")
+    targets = (read(spark, data_dir, "berry_spawns").dropDuplicates(["session_id", "spawn_no"])
+               .select("session_id", "x", "y", F.struct("spawn_no", F.col("tick").alias("placed")).alias("target")))
+    return (T.cell_matches(points, targets, ["session_id"], "target")
+            .select("session_id", "tick", "target.spawn_no", "run", "x", "y", "target.placed"))
+
+
 def scores_table(tracked: DataFrame) -> DataFrame:
     """Ticks, hits, capped score and tick range of every run."""
     runs = T.positions(tracked).groupBy("session_id", "run").agg(

@@ -68,3 +68,11 @@ def test_small_bucket_changes_nothing(spark, case):
     got = _rows(tracked.where("kind = 0").select("session_id", "tick", "run", "x", "y", "hits"))
     want = _norm((sid, t, run, x, y, h) for sid, t, _c, _h, _r, _dx, _dy, run, x, y, h in model["ticks"])
     assert got == want
+
+
+def test_every_hit_is_a_cell_match(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    pairs = S.cell_matches(spark, folder).select("session_id", "tick").distinct()
+    hits = S.berry_hits(spark, folder).select("session_id", "tick")
+    assert hits.count() > 0
+    assert hits.join(pairs, ["session_id", "tick"], "left_anti").isEmpty()
