@@ -9,10 +9,12 @@ long text costs one number per shingle.
 
 Texts that share a band of slots are candidates.  Each bucket of a band
 compares its members with one leader, drawn anew for every band, so a bucket
-of any size gives one pair per member.  The pairs are checked on the shingles
-themselves, and linked texts form classes.  Members of a bucket that are still
-in different classes then meet in small tables, dealt anew every turn, until a
-turn finds no more links.
+of any size gives one pair per member, and with its hub, the member that meets
+the most texts: edits of one original thus meet the original.  The pairs are
+checked on the shingles themselves, and linked texts form classes.  Then all
+members of a bucket that are still in different classes are compared, large
+buckets in tiles of bounded size, so no link between texts that share a bucket
+is missed.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # A pair at similarity 0.8 shares none of 24 bands of 5 slots with a chance of 0.00007.
 BANDS, ROWS = 24, 5
-TABLE, DEALS = 8, 8
+# Larger buckets are compared in tiles of at most about TILE by TILE texts.
+SMALL, TILE = 32, 1024
 # Words of 64 bits in the bitmap of a text's shingles.
 BITMAP = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -147,22 +150,56 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def new_pairs(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket but no class yet.
+def hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with the one whose buckets hold the most texts."""
+    met = buckets.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = (buckets.where("n > 2").join(met, "id").groupBy("bucket")
+            .agg(F.max(F.struct("met", "id"))["id"].alias("leader")))
+    return _pairs(buckets.drop("leader").join(stored(hubs, "band-hubs"), "bucket").where("id <> leader"))
 
-    Each bucket's members are dealt ``DEALS`` times into tables of about
-    ``TABLE`` seats, and each table compares its members with one of them.  No
-    table grows with its bucket.
+
+def tile_pairs(table: pa.Table, similarity: float) -> pa.Table:
+    """The pairs (a, b) of a tile's rows and columns that are in different classes and that their bitmaps do not rule out."""
+    ids, root, main, tile, across, row, column, n = (
+        table.column(c).to_numpy() for c in ("id", "root", "main", "tile", "across", "row", "column", "n"))
+    bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(ids), -1)
+    bits = np.unpackbits(bits, axis=1).astype(np.float32)
+    left = np.flatnonzero((root != main) & (row == tile // across))
+    right = np.flatnonzero(column == tile % across)
+    unset = n - bits.sum(axis=1)
+    most = bits[left] @ bits[right].T + np.minimum(unset[left][:, None], unset[right])
+    near = (most >= similarity * (n[left][:, None] + n[right] - most)) & (root[left][:, None] != root[right])
+    x, y = (ids[side[k]] for side, k in zip((left, right), np.nonzero(near)))
+    return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+
+def open_pairs(buckets: DataFrame, roots: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of texts that share a bucket but no class, but for some that are surely not similar enough.
+
+    At least one text of such a pair is outside its bucket's largest class.
+    These texts are the rows of a large bucket's tiles, all members are the
+    columns, so a bucket with few texts outside costs little more than its size.
     """
-    deal = F.explode(F.sequence(F.lit(turn * DEALS), F.lit(turn * DEALS + DEALS - 1))).alias("deal")
-    seat = F.pmod(F.xxhash64("id", "bucket", "deal"), F.ceil(F.col("n") / TABLE))
-    seated = (buckets.where("n > 2").join(roots, "id", "left")
-              .select("id", "bucket", "n", F.coalesce("root", "id").alias("root"), deal)
-              .select("id", "root", F.xxhash64("bucket", "deal", seat).alias("table")))
-    rank = F.struct(F.xxhash64("id", "table").alias("draw"), "id", "root")
-    mixed = (seated.groupBy("table").agg(F.min(rank).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("table", F.col("first.id").alias("leader"), F.col("first.root").alias("other")))
-    return _pairs(seated.join(mixed, "table").where("root <> other"))
+    placed = stored(buckets.where("n > 2").join(roots, "id", "left")
+                    .select("id", "bucket", F.coalesce("root", "id").alias("root")), "near-placed")
+    mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("texts")).groupBy("bucket")
+             .agg(F.sum("texts").alias("all"), F.max(F.struct("texts", "root")).alias("top")).where("all > top.texts")
+             .select("bucket", "all", (F.col("all") - F.col("top.texts")).alias("outside"), F.col("top.root").alias("main")))
+    members = stored(placed.join(stored(mixed, "mixed-buckets"), "bucket"), "near-apart")
+    few = members.where(F.col("all") <= SMALL).select("bucket", "id", "root")
+    other = few.select("bucket", F.col("id").alias("leader"), F.col("root").alias("other"))
+    met = few.join(other, (few.bucket == other.bucket) & (F.col("id") < F.col("leader")) & (F.col("root") != F.col("other")))
+    parts = lambda texts: F.ceil(F.col(texts) / TILE)
+    part = lambda texts: F.pmod(F.xxhash64("id"), parts(texts))
+    upto = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    as_row = F.when(F.col("root") != F.col("main"), F.transform(upto(F.col("across")), lambda k: F.col("row") * F.col("across") + k))
+    as_column = F.transform(upto(parts("outside")), lambda k: k * F.col("across") + F.col("column"))
+    tiles = (members.where(F.col("all") > SMALL)
+             .select("bucket", "id", "root", "main", "outside", parts("all").alias("across"), part("outside").alias("row"), part("all").alias("column"))
+             .withColumn("tile", F.explode(F.array_union(F.coalesce(as_row, F.array().cast("array<bigint>")), as_column)))
+             .join(units.select("id", "n", "bits"), "id"))
+    compared = tiles.groupBy("bucket", "tile").applyInArrow(lambda table: tile_pairs(table, similarity), "a long, b long")
+    return _pairs(met).union(compared).distinct()
 
 
 def confirmed(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
@@ -243,18 +280,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      .select("id", F.col("keep_id").alias("bag_id")), "near-members")
     single = sketches.join(members.where("id = bag_id").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     buckets = shared_buckets(single)
-    pairs = stored(_pairs(buckets.where("id <> leader")), "near-pairs")
+    pairs = stored(_pairs(buckets.where("id <> leader")).union(hub_pairs(buckets)).distinct(), "near-pairs")
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     # The candidates grow with the corpus, so they are not broadcast, however few they are in a small one.
     texts = source.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     units = stored(bags(texts, "id", "text"), "near-bags")
     links = stored(confirmed(pairs, units, similarity), "near-links")
-    roots, turn = components(links), 0
-    while True:
-        turn += 1
-        more = stored(confirmed(new_pairs(buckets, roots, turn), units, similarity), "near-links")
-        if more.isEmpty():
-            break
+    roots = components(links)
+    more = stored(confirmed(stored(open_pairs(buckets, roots, units, similarity), "near-pairs"), units, similarity), "near-links")
+    if not more.isEmpty():
         links = links.unionByName(more)
         roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
     counts = links.select(F.explode(F.array("a", "b")).alias("bag_id")).groupBy("bag_id").agg(F.count(F.lit(1)).alias("n_links"))

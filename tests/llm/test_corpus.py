@@ -93,6 +93,33 @@ def test_edits_that_only_resemble_their_original_share_its_class(spark):
     assert {r.class_id for r in found} == {0}
 
 
+def test_thousands_of_edits_share_the_class_of_their_original(spark):
+    original, draw = [f"w{i}" for i in range(300)], random.Random(1)
+    rows = [(0, " ".join(original))]
+    for n in range(1, 4001):
+        edit = list(original)
+        for k in range(6):
+            edit[k * 50 + draw.randrange(5, 45)] = f"edit{n}x{k}"
+        rows.append((n, " ".join(edit)))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 4001 and {r.class_id for r in found} == {0}
+
+
+def test_all_pairs_of_a_bucket_that_are_in_different_classes_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near, "TILE", 16)
+    draw = random.Random(4)
+    buckets = {1: range(100), 2: range(90, 190), 3: range(300, 305), 4: range(50)}
+    root = {i: draw.choice([0, 0, 0, 1, i]) if i > 49 else 0 for i in range(305)}
+    words = {i: "a b c d e f g h i j k l m n" if i % 3 else "o p q r s t u v w x y z" for i in root}
+    units = near.bags(spark.createDataFrame([*words.items()], "id long, text string"), "id", "text")
+    members = spark.createDataFrame([(i, b, len(ids)) for b, ids in buckets.items() for i in ids], "id long, bucket long, n long")
+    found = near.open_pairs(members, spark.createDataFrame([*root.items()], "id long, root long"), units, 0.8)
+    expected = {p for ids in buckets.values() for p in combinations(ids, 2) if root[p[0]] != root[p[1]]}
+    alike = {(a, b) for a, b in expected if words[a] == words[b]}
+    got = rows(found)
+    assert len(got) == len(set(got)) and alike <= set(got) <= expected
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     bags = ["a b c d e f g h i j k l " * 3 + "m n o p q r s t u v", "a b c d e f g h i j k l " * 3 + "q z y x u v"]
     owner, units = near.shingles(near.Texts(pa.array(bags)))
