@@ -265,15 +265,13 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: the id, ``class_id``, ``n_links`` and ``kept``.
+    """One row per document: the id, ``class_id`` and ``kept``.
 
     Documents are linked when the weighted Jaccard similarity of their
     five-word shingles is at least ``similarity``; a class is what links
-    connect, named after its smallest id, which is the one kept.  ``n_links``
-    counts the confirmed links of the document's bag of shingles to different
-    bags.  Documents with equal bags are copies and share a class.  NULL,
-    empty and blank texts share nothing and form classes of their own.
-    Repeated rows share a verdict.
+    connect, named after its smallest id, which is the one kept.  Documents
+    with equal bags are copies and share a class.  NULL, empty and blank texts
+    share nothing and form classes of their own.  Repeated rows share a verdict.
     """
     sketches = stored(sketch(docs, doc_id, text), "near-sketches")
     members = stored(mark_groups(sketches.where("bag IS NOT NULL").select("id", "bag"), "id", "bag")
@@ -285,21 +283,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # The candidates grow with the corpus, so they are not broadcast, however few they are in a small one.
     texts = source.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     units = stored(bags(texts, "id", "text"), "near-bags")
-    links = stored(confirmed(pairs, units, similarity), "near-links")
-    roots = components(links)
+    roots = components(stored(confirmed(pairs, units, similarity), "near-links"))
     more = stored(confirmed(stored(open_pairs(buckets, roots, units, similarity), "near-pairs"), units, similarity), "near-links")
     if not more.isEmpty():
-        links = links.unionByName(more)
         roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
-    counts = links.select(F.explode(F.array("a", "b")).alias("bag_id")).groupBy("bag_id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = stored(roots.select(F.col("id").alias("bag_id"), "root").join(counts, "bag_id"), "near-groups")
-    placed = stored(members.join(groups, "bag_id", "left")
-                    .select("id", F.coalesce("root", "bag_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
-                    "near-placed")
+    placed = stored(members.join(roots.withColumnRenamed("id", "bag_id"), "bag_id", "left")
+                    .select("id", F.coalesce("root", "bag_id").alias("root")), "near-placed")
     names = stored(placed.groupBy("root").agg(F.min("id").alias("class_id")), "near-names")
-    classed = placed.join(names, "root").select("id", "class_id", "n_links")
-    blank = sketches.where("bag IS NULL").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return classed.unionByName(blank).select(F.col("id").alias(doc_id), "class_id", "n_links",
+    classed = placed.join(names, "root").select("id", "class_id")
+    blank = sketches.where("bag IS NULL").select("id", F.col("id").alias("class_id"))
+    return classed.unionByName(blank).select(F.col("id").alias(doc_id), "class_id",
                                              F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
