@@ -160,12 +160,13 @@ def select_documents(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, sources: Column, seed: int = 1, uses: int = MAX_USES, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """The documents of a mix, each as often as it is taken; all columns unchanged but for texts that are cut to fit."""
-    taken = (mix(docs, sources, seed, uses, doc_id, text).where("taken > 0")
-             .select(F.col(doc_id).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["_id"]))
-    part = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    cut = F.when(part < F.col("_size"), F.array_join(F.slice(words, F.lit(1), part.cast("int")), " ")).otherwise(F.col(text))
-    copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
-    return (docs.join(taken, F.col(doc_id) == F.col("_id")).withColumn("_copy", F.explode(copies))
-            .withColumn(text, cut).select(docs.columns))
+    """The documents of a mix, each as often as it is taken; all columns unchanged.
+
+    Texts stay whole.  Where the mix takes a part of a document, the document
+    comes in whole if that is nearer to the target than leaving it out.
+    """
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    taken = (mix(docs, sources, seed, uses, doc_id, text).where("2 * taken >= size AND size > 0")
+             .select(F.col(doc_id).alias("_id"), copies.alias("_copies")).dropDuplicates(["_id"]))
+    return (docs.join(taken, F.col(doc_id) == F.col("_id"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))

@@ -134,9 +134,19 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     got = found.withColumn("key", F.col("target")).groupBy("key").agg(F.sum("taken").alias("taken")).collect()
     assert all(abs(r.key - r.taken) <= 1 for r in got)
     assert found.where("taken > 3 * size").isEmpty() and rows(found) == rows(mixing.mix(named, F.array("source")))
-    total = found.agg(F.sum("taken")).first()[0]
-    taken = mixing.mixed_documents(named, F.array("source")).agg(F.sum(mixing.n_words(F.col("text")))).first()[0]
-    assert taken == total
+
+
+def test_mixed_documents_stay_whole_and_come_near_the_targets(spark):
+    texts = {i: "\n".join(f"line {i}  of\ttext" for _ in range(i % 7 + 1)) for i in range(60)} | {60: "one\nlong  text\n" * 300}
+    source = {i: "c" if i == 60 else "ab"[i % 2] for i in texts}
+    table = spark.createDataFrame([(i, t, source[i]) for i, t in texts.items()], "doc_id long, text string, source string")
+    size = {i: len(t.split()) for i, t in texts.items()}
+    target = {source[r.doc_id]: r.target for r in mixing.mix(table, F.array("source")).collect()}
+    found = mixing.mixed_documents(table, F.array("source")).collect()
+    assert all(r.text == texts[r.doc_id] for r in found)
+    for name, words in target.items():
+        largest = max(size[i] for i in texts if source[i] == name)
+        assert abs(sum(size[r.doc_id] for r in found if r.source == name) - words) <= largest / 2 + 1
 
 
 def test_flow_moves_shared_documents_to_the_source_that_needs_them():
