@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.llm import copies, fertility, mixing, near, pieces, quality, repeats, toxicity, warc
+from seqgrid.llm import copies, fertility, infill, mixing, near, pieces, quality, repeats, toxicity, warc
 from seqgrid.session import run_dir
 
 PIECES = "piece_bpe_32k.model"
@@ -82,3 +82,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share most of their five-word shingles."""
     return near.near_duplicates(table(spark, folder, "documents"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at line ends for fill-in-middle training, with digests of the output and of what it restores to."""
+    made = infill.fill_in_middle(table(spark, folder, "documents"))
+    back = infill.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
