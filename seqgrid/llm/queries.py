@@ -12,10 +12,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.llm import copies, fertility, infill, mixing, near, pieces, quality, repeats, toxicity, warc
+from seqgrid.llm import align, copies, fertility, infill, mixing, near, pieces, quality, repeats, toxicity, warc
 from seqgrid.session import run_dir
 
 PIECES = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,9 @@ def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
     back = infill.restored(F.col("output"), F.col("form"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(back, 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their pairs are in the corpus."""
+    names = tokenizer_folder(tokenizers)
+    return align.align_documents(table(spark, folder, "documents"), names / BYTE_LEVEL, names / PIECES)
