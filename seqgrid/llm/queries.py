@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.llm import align, copies, fertility, infill, mixing, near, pieces, quality, repeats, toxicity, warc
+from seqgrid.llm import align, copies, fertility, infill, mixing, near, overlap, pieces, quality, repeats, toxicity, warc
 from seqgrid.session import run_dir
 
 PIECES = "piece_bpe_32k.model"
@@ -97,3 +97,8 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
     """How the tokens of two vocabularies line up in every document, and how usual their pairs are in the corpus."""
     names = tokenizer_folder(tokenizers)
     return align.align_documents(table(spark, folder, "documents"), names / BYTE_LEVEL, names / PIECES)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that have nine tenths of their three-word shingles in common."""
+    return overlap.overlapping(table(spark, folder, "documents"))
