@@ -16,9 +16,9 @@ comparison.  The rules of the partition:
   as there are spare segments, say those of a boilerplate text, because a
   similar set then still meets it in another one.
 
-Pairs of a bucket are verified on their shingles.  As in the search for near
-duplicates, members meet their leader first, and afterwards all members that
-are still apart.
+Pairs of a bucket are verified on their shingles.  Members meet the one of them
+that meets the most texts first, and afterwards all members that are still
+apart.
 """
 
 from __future__ import annotations
@@ -186,8 +186,8 @@ def meeting_places(indexed: DataFrame) -> DataFrame:
     """
     members = indexed.select("id", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Stored, so that Spark knows how few buckets are shared before it joins all members with them.
-    shared = stored(members.join(stored(leaders, "segment-leaders"), "bucket"), "shared-segments")
+    # Shared buckets grow with the corpus, so they are not broadcast, however few they are in a small one.
+    shared = stored(members.join(stored(leaders, "segment-leaders").hint("merge"), "bucket"), "shared-segments")
     crowded = shared.where((F.col("n") > CROWDED) & (F.col("bucket").bitwiseAND(2) != 0)).select("id", "bucket")
     leaving = (crowded.groupBy("id", F.col("bucket").bitwiseAND(1).cast("int").alias("odd")).agg(F.count(F.lit(1)).alias("left"))
                .join(indexed.select("id", "spare"), "id").where(F.col("left") <= F.get("spare", F.col("odd"))).select("id", "odd"))
@@ -209,7 +209,8 @@ def overlapping(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
                      .select("id", "n", F.col("keep_id").alias("bag_id")), "set-members")
     single = indexed.join(members.where("id = bag_id").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     places = meeting_places(stored(single.select("id", "buckets", "spare"), "distinct-sets"))
-    first = places.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    # A larger bucket is compared with its hub alone, the member that meets the most texts.
+    first = places.where("n = 2 AND id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     pairs = stored(first.union(hub_pairs(places)).distinct(), "segment-pairs")
     texts = _texts(docs, doc_id, text).join(places.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     units = stored(sets(texts), "shingle-sets")
