@@ -34,7 +34,7 @@ from seqgrid.functions.integers import idiv
 from seqgrid.operators.scan import DEFAULT_BUCKET, running
 from seqgrid.plans.output import stored
 
-READING, SPAWN, BOARD = 0, 1, 2
+READING, SPAWN, BOARD, START = 0, 1, 2, 3
 
 # Opposite headings: a command equal to the opposite of the heading is rejected.
 DIRECTIONS = ["L", "R", "U", "D"]
@@ -50,7 +50,8 @@ def _lit_null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def game_rows(readings: DataFrame, spawns: DataFrame | None = None, boards: DataFrame | None = None) -> DataFrame:
+def game_rows(readings: DataFrame, spawns: DataFrame | None = None, boards: DataFrame | None = None,
+              starts: DataFrame | None = None) -> DataFrame:
     """One ordered stream per session: readings, placements and the board.
 
     ``readings``: ``session_id, tick, cmd``; ``spawns``: ``session_id,
@@ -58,6 +59,9 @@ def game_rows(readings: DataFrame, spawns: DataFrame | None = None, boards: Data
     width, height``.  Placements sort after the reading of the same tick, so
     a reading at tick t sees only placements of earlier ticks; the board row
     sorts first (tick -1).
+
+    ``starts`` resumes sessions whose earlier ticks are left out: ``session_id,
+    tick, run, x, y, heading`` as of a tick before all others.
     """
     cols = ["session_id", "tick", "kind", "cmd", "spawn_no", "sx", "sy", "width", "height"]
     parts = [readings.select("session_id", "tick", F.lit(READING).alias("kind"), "cmd",
@@ -74,9 +78,14 @@ def game_rows(readings: DataFrame, spawns: DataFrame | None = None, boards: Data
             "session_id", F.lit(-1).cast("bigint").alias("tick"), F.lit(BOARD).alias("kind"),
             _lit_null("string").alias("cmd"), _lit_null("bigint").alias("spawn_no"),
             _lit_null("int").alias("sx"), _lit_null("int").alias("sy"), "width", "height"))
+    if starts is not None:
+        parts.append(starts.select(
+            "session_id", "tick", F.lit(START).alias("kind"), F.col("heading").alias("cmd"),
+            F.struct(F.col("run"), F.col("x"), F.col("y")).alias("start")))
+        cols.append("start")
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out.select(*cols)
 
 
@@ -100,6 +109,8 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
     reading = F.col("kind") == READING
     cmd = F.col("cmd")
     # A NULL command is no command: every test on it is false, never NULL.
+    starts = F.col("kind") == START
+    start = {c: F.coalesce(F.col(f"start.{c}"), F.lit(0)) if "start" in rows.columns else F.lit(0) for c in ["run", "x", "y"]}
     is_restart = reading & F.coalesce(cmd == "restart", F.lit(False))
     is_quit = reading & F.coalesce(cmd == "quit", F.lit(False))
     is_dir = reading & F.coalesce(cmd.isin(DIRECTIONS), F.lit(False))
@@ -110,29 +121,30 @@ def track(rows: DataFrame, bucket_ticks: int = DEFAULT_BUCKET, hits: bool = True
 
     rows = running(cut(rows, 0), KEY, ORDER, "_bucket", {
         "_quit": ("max", is_quit.cast("int")),
-        "run": ("sum", F.col("is_restart").cast("bigint")),
-        "_prev": ("max_before", F.when(F.col("is_dir") | F.col("is_restart"),
+        "_prev": ("max_before", F.when(F.col("is_dir") | F.col("is_restart") | starts,
                                        F.struct(F.col("tick"), F.col("kind"), axis.alias("axis")))),
         "_board": ("max", F.when(F.col("kind") == BOARD, F.struct(F.col("width").alias("w"),
                                                                    F.col("height").alias("h")))),
     })
-    rows = rows.where((F.col("kind") == SPAWN) | ((F.col("kind") == READING) & (F.col("_quit") == 0)))
+    rows = rows.where((F.col("kind") == SPAWN) | starts | ((F.col("kind") == READING) & (F.col("_quit") == 0)))
     rows = rows.withColumns({"width": F.col("_board")["w"], "height": F.col("_board")["h"]})
 
     prev_axis = F.coalesce(F.col("_prev")["axis"], F.lit("H"))
-    setter = F.col("is_restart") | (F.col("is_dir") & (axis != prev_axis))
+    setter = F.col("is_restart") | starts | (F.col("is_dir") & (axis != prev_axis))
     rows = cut(rows.withColumn("setter", setter), 1)
     value = F.when(F.col("is_restart"), F.lit("R")).otherwise(cmd)
     rows = running(rows, KEY, ORDER, "_bucket", {
         "_head": ("max", F.when(F.col("setter"), F.struct(F.col("tick"), F.col("kind"), value.alias("h")))),
+        # Restarts after a quit are gone by now, so a later placement belongs to the last run that was played.
+        "run": ("sum", F.col("is_restart").cast("bigint") + start["run"]),
     })
     heading = F.coalesce(F.col("_head")["h"], F.lit("R"))
     moving = (F.col("kind") == READING) & ~F.col("is_restart")
     rows = rows.withColumns({
         "heading": heading,
         "rejected": F.col("is_dir") & ~F.col("setter") & F.coalesce(cmd != heading, F.lit(False)),
-        "dx": F.when(moving, F.when(heading == "R", 1).when(heading == "L", -1).otherwise(0)).otherwise(0),
-        "dy": F.when(moving, F.when(heading == "D", 1).when(heading == "U", -1).otherwise(0)).otherwise(0),
+        "dx": F.when(moving, F.when(heading == "R", 1).when(heading == "L", -1).otherwise(0)).otherwise(start["x"]),
+        "dy": F.when(moving, F.when(heading == "D", 1).when(heading == "U", -1).otherwise(0)).otherwise(start["y"]),
     })
     rows = running(cut(rows, 2), KEY, ORDER, "_bucket", {
         "x": ("segsum", F.col("dx").cast("bigint"), F.col("is_restart")),
@@ -160,6 +172,13 @@ def body_length_before(tracked: DataFrame) -> Column:
     return F.least(F.col("hits") - F.col("is_hit").cast("bigint"), F.lit(SCORE_CAP))
 
 
+def capped_scores(runs: DataFrame) -> DataFrame:
+    """Score table from the totals of every run: hits count up to the cap."""
+    return runs.select("session_id", "run", "ticks", "hits",
+                       F.least(F.col("hits"), F.lit(SCORE_CAP)).cast("bigint").alias("score"),
+                       (F.col("hits") > SCORE_CAP).alias("over_cap"), "first_tick", "last_tick")
+
+
 def previous_visits(tracked: DataFrame, bucket_ticks: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``prev``, the latest earlier position row of the same run on the same cell.
 

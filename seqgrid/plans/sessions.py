@@ -17,8 +17,9 @@ from seqgrid.functions.integers import idiv
 from seqgrid.operators import tracks as T
 from seqgrid.operators.scan import DEFAULT_BUCKET, running
 from seqgrid.plans.output import emit, stored
+from seqgrid.session import run_dir
 from seqgrid.sources.boards import session_boards as parse_boards
-from seqgrid.sources.keylog import clean_readings, decode
+from seqgrid.sources.keylog import ReadingStore, clean_readings, decode
 from seqgrid.sources.tables import read
 
 # Revisits within this many position rows count as a loop.
@@ -63,8 +64,13 @@ def game_track(spark: SparkSession, data_dir: str, spawns: bool = True, with_boa
 # ---------------------------------------------------------------- clean log
 
 def key_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean reading per session tick, written as a table."""
-    return emit(spark, "key_log_ingest", {"readings": readings(spark, data_dir)}, main="readings")
+    """One clean reading per session tick, merged into a table of its own.
+
+    ``ReadingStore.write`` merges further arrivals into such a table.
+    """
+    store = ReadingStore(spark, run_dir(spark, "key_log_ingest"))
+    store.write(read(spark, data_dir, "key_log"), "first")
+    return store.readings()
 
 
 def session_boards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +228,7 @@ def scores_table(tracked: DataFrame) -> DataFrame:
         F.count_if(F.col("is_hit")).alias("hits"),
         F.min("tick").alias("first_tick"),
         F.max("tick").alias("last_tick"))
-    return runs.select("session_id", "run", "ticks", "hits",
-                       F.least(F.col("hits"), F.lit(T.SCORE_CAP)).cast("bigint").alias("score"),
-                       (F.col("hits") > T.SCORE_CAP).alias("over_cap"), "first_tick", "last_tick")
+    return T.capped_scores(runs)
 
 
 def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,8 @@ the delivery with the earliest ``received_at`` (then the smallest
 
 Both parts are merges of associative summaries -- a count and a minimum -- so
 readings can be folded in any order and in any split between runs.  The store
-exploits that: each run (batch or micro-batch) writes the summaries of its
-own rows under its own id, overwriting only that id, and a reader merges all
-of them.  Re-running a batch writes a new attempt of the same id, and readers
-keep one attempt per id, so it leaves the same table; a stopped run is simply
-run again.  Nothing is ever deleted.
+is a ``MergedTable`` of such summaries, cut by session and range of ticks: late
+rows and the newest ticks of an endless session touch their own ranges only.
 """
 
 from __future__ import annotations
@@ -19,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqgrid.plans.output import attempt_dir, latest_attempts
+from seqgrid.functions.integers import idiv
+from seqgrid.sources.merged import MergedTable
 
 # Key codes the game reacts to; every other code, -1 (no key) and NULL give no command.
 KEY_COMMANDS = {260: "L", 261: "R", 259: "U", 258: "D", 32: "restart", 27: "quit"}
@@ -77,40 +75,39 @@ def clean_readings(raw: DataFrame, fields: list[str] | None = None) -> DataFrame
     return finish(summarize(raw, fields), fields)
 
 
-# Reading summaries are stored in this many folders by a hash of the session,
-# so refreshing a few sessions reads only their folders.
-STORE_PARTS = 64
+# A stored range of a session holds this many ticks, eight hours of play.
+RANGE_TICKS = 1 << 18
+# Sessions are spread over this many parts per range.
+SESSION_PARTS = 64
 
 
-def session_part(session: Column, parts: int = STORE_PARTS) -> Column:
-    return F.pmod(F.xxhash64(session), F.lit(parts)).cast("int")
+def part_of(session: Column, span: Column) -> Column:
+    """The part of a table that holds a session's range ``span``."""
+    return F.concat_ws("-", span, F.pmod(F.xxhash64(session), F.lit(SESSION_PARTS)))
 
 
 class ReadingStore:
-    """An append-only store of reading summaries under ``path``: one folder
-    per run id and attempt, split into ``part`` folders by session hash."""
+    """The clean readings under ``path``, merged from batches of raw rows by ``(session_id, tick)``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, range_ticks: int = RANGE_TICKS):
+        self.range_ticks = range_ticks
+        self.table = MergedTable(spark, path, merge_summaries, part_of(F.col("session_id"), self.span()))
 
-    def write(self, raw: DataFrame, run_id: str | int) -> None:
-        """Fold ``raw`` rows in as run ``run_id``; writing the same id again supersedes it."""
-        parts = summarize(raw).withColumn("part", session_part(F.col("session_id")))
-        parts.write.mode("errorifexists").partitionBy("part").parquet(attempt_dir(f"{self.path}/run={run_id}"))
+    def span(self) -> Column:
+        """The number of the range that a row's tick lies in."""
+        return idiv(F.col("tick"), self.range_ticks)
 
-    def summaries(self, sessions: DataFrame | None = None) -> DataFrame:
-        """Summaries of the latest attempt of every run, of ``sessions`` only if given.
+    def write(self, raw: DataFrame, batch: str | int) -> None:
+        """Merge ``raw`` rows in as ``batch``; a batch that runs again changes nothing."""
+        self.table.add(summarize(raw), batch)
 
-        The session filter joins on the ``part`` folder column too, so
-        dynamic partition pruning skips the folders of other sessions.
+    def readings(self, spans: DataFrame | None = None) -> DataFrame:
+        """The clean reading table, or only the ranges ``session_id, span`` listed in ``spans``.
+
+        Only the parts that hold these ranges are read.
         """
-        rows = self.spark.read.parquet(self.path)
-        if sessions is not None:
-            keys = sessions.select("session_id").distinct().withColumn("part", session_part(F.col("session_id")))
-            rows = rows.join(keys, ["part", "session_id"], "left_semi")
-        return latest_attempts(rows, "run").drop("part")
-
-    def readings(self, sessions: DataFrame | None = None) -> DataFrame:
-        """The merged clean reading table (of ``sessions`` only if given)."""
-        return finish(merge_summaries(self.summaries(sessions)))
+        if spans is None:
+            return finish(self.table.read())
+        parts = spans.select(part_of(F.col("session_id"), F.col("span")).alias("part")).distinct().collect()
+        rows = self.table.read(r.part for r in parts).withColumn("span", self.span())
+        return finish(rows.join(spans, ["session_id", "span"], "left_semi"))

@@ -4,120 +4,157 @@ The raw key log arrives out of order, with copies, re-sends and rows up to
 three days late, and a late row for an early tick changes every later
 position of its session.  All jobs here share one pattern:
 
-1. the rows of a micro-batch (or nightly batch) are folded into a
-   ``ReadingStore`` under the batch id: a merge of associative summaries, so
-   replaying a batch after a failure writes a new attempt of the same id and
-   the store never counts a row twice;
-2. the sessions the batch touched are recomputed from the merged store with
-   the same skew-split batch plans as the batch jobs;
-3. their new rows are published to a ``SessionViews`` table under a new
-   version; readers take, for every session, its latest version.  Runs that
-   vanished (say after a late restart) vanish with the old version.
-
-The last publisher of a session ran after every earlier batch touching it
-was in the store, so the latest version is always complete.  Streams use
-``foreachBatch`` with a checkpoint folder, so a stopped stream resumes where
-its offsets stop and a replayed batch keeps its id.
+1. the rows of a micro-batch (or nightly batch) merge into the ``ReadingStore``;
+2. for every session that the batch touches, the track goes on from the state
+   stored before its earliest changed range of ticks.  New ticks at the end of
+   an endless session thus never read its earlier ranges, and a late row costs
+   the ranges from its own one on;
+3. one summary per session and range is merged into a table: where the head was
+   at its end, and the totals of every run within it.  A newer summary of a range
+   replaces the older one, so runs that a late restart or quit takes away vanish.
+
+The live tables (positions, scores, wall exits, minutes) are sums over these
+summaries.  Streams use ``foreachBatch`` with a checkpoint folder, so a stopped
+stream resumes where its offsets stop, and a batch that runs again is known by
+its id and changes nothing.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqgrid.operators import tracks as T
-from seqgrid.plans.sessions import scores_table
-from seqgrid.sources.keylog import ReadingStore
+from seqgrid.plans.output import stored
+from seqgrid.sources.keylog import RANGE_TICKS, ReadingStore, part_of
+from seqgrid.sources.merged import MergedTable
 from seqgrid.sources.tables import read_stream
 
+RANGE = ["session_id", "span"]
+# What is current of a range is its newest row; ``version`` counts the table's changes.
+TRACK_VIEWS = {"positions", "scores", "exits"}
 
-class SessionViews:
-    """Versioned per-session tables under ``path``: ``<name>/batch=<id>/v=<version>``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def publish(self, name: str, rows: DataFrame, sessions: DataFrame, batch_id) -> None:
-        """Replace the rows of ``sessions`` in view ``name`` by ``rows``.
-
-        ``sessions`` (column ``session_id``) lists every recomputed session,
-        including those that now have no rows; ``rows`` holds their rows.
-        """
-        version = time.time_ns()
-        marked = (sessions.select("session_id", F.lit(True).alias("_marker"))
-                  .unionByName(rows.withColumn("_marker", F.lit(False)), allowMissingColumns=True)
-                  .withColumn("_version", F.lit(version)))
-        marked.write.mode("errorifexists").parquet(f"{self.path}/{name}/batch={batch_id}/v={version}")
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows: each session's rows of its latest version."""
-        allv = self.spark.read.parquet(f"{self.path}/{name}").drop("batch", "v")
-        latest = allv.where(F.col("_marker")).groupBy("session_id").agg(F.max("_version").alias("_version"))
-        rows = allv.where(~F.col("_marker")).join(latest, ["session_id", "_version"], "left_semi")
-        return rows.drop("_marker", "_version")
-
-
-def touched_readings(store: ReadingStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(sessions, readings)``: the batch's sessions and all their merged readings."""
-    sessions = batch.select("session_id").distinct()
-    return sessions, store.readings(sessions)
 
+def newest(rows: DataFrame) -> DataFrame:
+    """The newest summary of every range."""
+    rest = [c for c in rows.columns if c not in RANGE]
+    found = rows.groupBy(*RANGE).agg(F.max_by(F.struct(*rest), "version").alias("_r"))
+    return found.select(*RANGE, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
-def track_of(readings: DataFrame, spawns: DataFrame | None = None) -> DataFrame:
-    rows = T.game_rows(readings.select("session_id", "tick", "cmd"), spawns)
-    return T.track(rows, hits=False)
 
+def range_summaries(tracked: DataFrame, readings: DataFrame, span: Column) -> DataFrame:
+    """One row per session and range: ``quit``, ``ticks`` kept, the ``last`` position, and ``runs`` with their totals."""
+    pos = T.positions(tracked).withColumn("span", span)
+    outside = ~F.col("x").between(0, F.col("width") - 1) | ~F.col("y").between(0, F.col("height") - 1)
+    runs = pos.groupBy(*RANGE, "run").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count_if("is_hit").alias("hits"),
+        F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"),
+        F.min(F.when(F.col("width").isNotNull() & outside, F.struct("tick", "x", "y"))).alias("exit"),
+        F.max(F.struct("tick", "run", "x", "y", "heading")).alias("last"))
+    kept = runs.groupBy(*RANGE).agg(
+        F.sum("ticks").alias("ticks"), F.max("last").alias("last"),
+        F.collect_list(F.struct("run", "ticks", "hits", "first_tick", "last_tick", "exit")).alias("runs"))
+    # Ranges after a quit have readings but keep none of them.
+    return (readings.groupBy("session_id", span.alias("span")).agg(F.max(F.coalesce(F.col("cmd") == "quit", F.lit(False))).alias("quit"))
+            .join(kept, RANGE, "left").select(*RANGE, "quit", F.coalesce("ticks", F.lit(0)).alias("ticks"), "last", "runs"))
 
-def current_positions(readings: DataFrame) -> DataFrame:
-    """Latest kept tick of every session with its run, cell, heading and tick count."""
-    pos = T.positions(track_of(readings))
-    last = pos.groupBy("session_id").agg(
-        F.max(F.struct("tick", "run", "x", "y", "heading")).alias("s"), F.count(F.lit(1)).alias("ticks"))
-    return last.select("session_id", "s.tick", "s.run", "s.x", "s.y", "s.heading", "ticks")
 
-
-def minute_counts(readings: DataFrame) -> DataFrame:
+def minute_counts(readings: DataFrame, by: tuple[str, ...] = ("session_id",)) -> DataFrame:
     """Readings, commands and garbled readings per session and client minute."""
-    return readings.groupBy("session_id", F.date_trunc("minute", "client_ts").alias("minute")).agg(
+    return readings.groupBy(*by, F.date_trunc("minute", "client_ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count("cmd").alias("commands"),
         F.count_if(F.col("garbled")).alias("garbled"))
 
 
 class KeyLogViews:
-    """A reading store plus the per-session views kept current from it."""
-
-    def __init__(self, spark: SparkSession, path: str, spawns: DataFrame | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.store = ReadingStore(spark, f"{self.path}/readings")
-        self.views = SessionViews(spark, f"{self.path}/views")
-        self.spawns = spawns
-
-    def apply(self, batch: DataFrame, batch_id, views: tuple[str, ...]) -> None:
-        """Fold one batch of raw rows in and refresh the named views."""
-        batch = batch.select("session_id", "tick", "event_id", "player_id", "keycode", "client_ts", "received_at")
+    """The clean readings under ``path`` and the live tables kept current from them.
+
+    ``spawns`` (berry placements) is needed for hits and ``boards`` for wall exits.
+    Give all batches of a path the same views, placements, boards and range size.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spawns: DataFrame | None = None, boards: DataFrame | None = None,
+                 range_ticks: int = RANGE_TICKS):
+        self.spark, self.path, self.spawns, self.boards = spark, path.rstrip("/"), spawns, boards
+        self.range_ticks = range_ticks
+        self.store = ReadingStore(spark, f"{self.path}/readings", range_ticks)
+
+    def summaries(self, name: str) -> MergedTable:
+        """The table of range summaries behind a view: ``tracks`` or ``minutes``."""
+        # All ranges of a session share a part here: there is one row per 2^18 ticks.
+        return MergedTable(self.spark, f"{self.path}/{name}", newest, part_of(F.col("session_id"), F.lit("all")))
+
+    def apply(self, batch: DataFrame, batch_id: str | int, views: tuple[str, ...]) -> None:
+        """Merge one batch of raw rows in and refresh the named views: positions, scores, exits or minutes."""
         self.store.write(batch, batch_id)
-        sessions, readings = touched_readings(self.store, batch)
-        if "positions" in views:
-            self.views.publish("positions", current_positions(readings), sessions, batch_id)
+        changed = stored(batch.select("session_id", self.store.span().alias("span")).distinct(), "changed-ranges")
         if "minutes" in views:
-            self.views.publish("minutes", minute_counts(readings), sessions, batch_id)
-        if "scores" in views:
-            spawns = None
-            if self.spawns is not None:
-                spawns = self.spawns.join(sessions, "session_id", "left_semi")
-            self.views.publish("scores", scores_table(track_of(readings, spawns)), sessions, batch_id)
+            self._refresh_minutes(changed, batch_id)
+        if TRACK_VIEWS & set(views):
+            self._refresh_tracks(changed, batch_id)
+
+    def _refresh_minutes(self, changed: DataFrame, batch_id: str | int) -> None:
+        table = self.summaries("minutes")
+        if table.holds(batch_id):
+            return
+        readings = self.store.readings(changed).withColumn("span", self.store.span())
+        minutes = minute_counts(readings, tuple(RANGE)).groupBy(*RANGE).agg(
+            F.collect_list(F.struct("minute", "ticks", "commands", "garbled")).alias("minutes"))
+        table.add(minutes.withColumn("version", F.lit(table.version() + 1)), batch_id)
+
+    def _refresh_tracks(self, changed: DataFrame, batch_id: str | int) -> None:
+        table = self.summaries("tracks")
+        if table.holds(batch_id):
+            return
+        first = changed.groupBy("session_id").agg(F.min("span").alias("first"))
+        spans, starts = changed, None
+        if table.version():
+            known = stored(table.read().select(*RANGE, "quit", "last").join(first, "session_id"), "known-ranges")
+            spans = changed.union(known.where("span >= first").select(*RANGE)).distinct()
+            before = known.where("span < first").groupBy("session_id", "first").agg(F.max("last").alias("last"), F.max("quit").alias("quit"))
+            starts = before.select("session_id", (F.col("first") * self.range_ticks - 1).alias("tick"), "quit",
+                                   *[F.col(f"last.{c}") for c in ["run", "x", "y", "heading"]])
+        readings = stored(self.store.readings(spans).select("session_id", "tick", "cmd"), "changed-readings")
+        played, spawns, boards = readings, None, None
+        if starts is not None:
+            starts = stored(starts, "range-starts")
+            played = readings.join(starts.where("quit").select("session_id"), "session_id", "left_anti")
+            starts = starts.where("NOT quit AND run IS NOT NULL")
+        if self.spawns is not None:
+            spawns = self._spawns_from(first)
+        if self.boards is not None:
+            boards = self.boards.join(first, "session_id", "left_semi")
+        tracked = T.track(T.game_rows(played, spawns, boards, starts), hits=False)
+        found = range_summaries(tracked, readings, self.store.span())
+        table.add(found.withColumn("version", F.lit(table.version() + 1)), batch_id)
+
+    def _spawns_from(self, first: DataFrame) -> DataFrame:
+        """Placements from each session's first changed range on, and the one that is current at its start."""
+        at = F.col("first") * self.range_ticks - 1
+        rows = self.spawns.select("session_id", "spawn_no", "tick", "x", "y").join(first, "session_id")
+        earlier = rows.where(F.col("tick") < at).groupBy("session_id", at.alias("tick")).agg(F.max(F.struct("spawn_no", "x", "y")).alias("s"))
+        later = rows.where(F.col("tick") >= at).drop("first")
+        return later.unionByName(earlier.select("session_id", "tick", "s.*"))
 
     def readings(self) -> DataFrame:
         return self.store.readings()
 
     def view(self, name: str) -> DataFrame:
-        return self.views.read(name)
+        """The current rows of one live table."""
+        if name == "minutes":
+            rows = self.summaries("minutes").read().select("session_id", F.explode("minutes").alias("m")).select("session_id", "m.*")
+            return rows.groupBy("session_id", "minute").agg(*[F.sum(c).alias(c) for c in ["ticks", "commands", "garbled"]])
+        rows = self.summaries("tracks").read().where("last IS NOT NULL")
+        if name == "positions":
+            last = rows.groupBy("session_id").agg(F.max("last").alias("s"), F.sum("ticks").alias("ticks"))
+            return last.select("session_id", "s.tick", "s.run", "s.x", "s.y", "s.heading", "ticks")
+        runs = rows.select("session_id", F.explode("runs").alias("r")).select("session_id", "r.*").groupBy("session_id", "run")
+        if name == "exits":
+            return runs.agg(F.min("exit").alias("e")).where("e IS NOT NULL").select("session_id", "run", "e.*")
+        return T.capped_scores(runs.agg(F.sum("ticks").alias("ticks"), F.sum("hits").alias("hits"),
+                                        F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")))
 
 
 def start(spark: SparkSession, source: str, checkpoint: str, handler, files_per_trigger: int | None = None,
@@ -142,7 +179,8 @@ def start_key_log_ingest(spark: SparkSession, source: str, path: str, checkpoint
 
 
 def start_live_views(spark: SparkSession, source: str, path: str, checkpoint: str, views: tuple[str, ...],
-                     spawns: DataFrame | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream raw key log files and keep the named per-session views current."""
-    state = KeyLogViews(spark, path, spawns)
+                     spawns: DataFrame | None = None, files_per_trigger: int | None = None,
+                     boards: DataFrame | None = None, range_ticks: int = RANGE_TICKS) -> StreamingQuery:
+    """Stream raw key log files and keep the named live tables current."""
+    state = KeyLogViews(spark, path, spawns, boards, range_ticks)
     return start(spark, source, checkpoint, lambda df, i: state.apply(df, i, views), files_per_trigger)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from seqgrid.plans import arrays as A
 from seqgrid.plans import calculator as C
 from seqgrid.plans import sessions as S
+from seqgrid.operators import tracks as T
+from seqgrid.sources.keylog import ReadingStore, clean_readings
 from seqgrid.sources.tables import read
 from seqgrid.streaming import calculator as LC
 from seqgrid.streaming import keylog as K
@@ -50,37 +52,77 @@ def test_key_log_stream_equals_batch(spark, d, scratch):
     assert _rows(K.KeyLogViews(spark, store).readings()) == _rows(S.readings(spark, d))
 
 
-def test_live_views_equal_batch(spark, d, scratch):
-    parts = _split(read(spark, d, "key_log"), 4)
-    src, ck, state = (os.path.join(scratch, x) for x in ("src", "ck", "state"))
-    spawns = read(spark, d, "berry_spawns")
-    _feed(parts, src, lambda: K.start_live_views(spark, src, state, ck, ("positions", "scores", "minutes"),
-                                                 spawns, files_per_trigger=2))
-    views = K.KeyLogViews(spark, state)
-    assert _rows(views.view("scores")) == _rows(S.scores_table(S.game_track(spark, d)))
+def _batch_views(spark, d):
+    """The live tables as the batch jobs compute them."""
     pos = S.head_positions(spark, d)
     heading = S.resolve_headings(spark, d).select("session_id", "tick", "heading")
     last = (pos.join(heading, ["session_id", "tick"])
             .groupBy("session_id").agg(F.max(F.struct("tick", "run", "x", "y", "heading")).alias("s"),
                                        F.count("*").alias("ticks"))
             .select("session_id", "s.tick", "s.run", "s.x", "s.y", "s.heading", "ticks"))
-    assert _rows(views.view("positions"), last.columns) == _rows(last)
-    minutes = K.minute_counts(S.readings(spark, d))
-    assert _rows(views.view("minutes"), minutes.columns) == _rows(minutes)
+    return {"positions": last, "scores": S.scores_table(S.game_track(spark, d)), "exits": S.wall_exits(spark, d),
+            "minutes": K.minute_counts(S.readings(spark, d))}
+
+
+@pytest.mark.parametrize("range_ticks, scale", [(2000, "sf0.01"), (400, "odd")])
+def test_live_views_equal_batch(spark, data_root, scratch, range_ticks, scale):
+    d = os.path.join(data_root, scale)
+    parts = _split(read(spark, d, "key_log"), 4)
+    src, ck, state = (os.path.join(scratch, x) for x in ("src", "ck", "state"))
+    spawns, boards = read(spark, d, "berry_spawns"), S.boards(spark, d).where("accepted")
+    want = _batch_views(spark, d)
+    _feed(parts, src, lambda: K.start_live_views(spark, src, state, ck, tuple(want), spawns, 2, boards, range_ticks))
+    views = K.KeyLogViews(spark, state, range_ticks=range_ticks)
+    for name, rows in want.items():
+        assert _rows(views.view(name), rows.columns) == _rows(rows), name
 
 
 def test_batch_upsert_replay_and_late_rows(spark, d, scratch):
     """Late rows in the last batch may remove runs; replaying a batch changes nothing."""
     raw = read(spark, d, "key_log")
     late = F.unix_micros("received_at") - F.unix_micros("client_ts") >= 3600 * 1_000_000
-    parts = [raw.where(~late), raw.where(late)]
-    views = K.KeyLogViews(spark, scratch, read(spark, d, "berry_spawns"))
+    parts = [raw.where(~late & (F.col("tick") < 900)), raw.where(~late & (F.col("tick") >= 900)), raw.where(late)]
+    views = K.KeyLogViews(spark, scratch, read(spark, d, "berry_spawns"), range_ticks=300)
     for i, p in enumerate(parts):
         views.apply(p, i, ("scores",))
     views.apply(parts[0], 0, ("scores",))
     assert _rows(views.view("scores")) == _rows(S.scores_table(S.game_track(spark, d)))
 
 
+def test_new_ticks_read_no_earlier_range(spark, scratch, monkeypatch):
+    """Made-up key log: one long session that turns now and then; its last ticks arrive in a batch of their own."""
+    rows = spark.range(5000).selectExpr(
+        "id AS event_id", "7L AS session_id", "1L AS player_id", "id + 1 AS tick",
+        "CAST(CASE WHEN id % 97 = 0 THEN 258 + id % 4 WHEN id % 1999 = 0 THEN 32 ELSE -1 END AS int) AS keycode",
+        "timestamp_seconds(id) AS client_ts", "timestamp_seconds(id) AS received_at")
+    views = K.KeyLogViews(spark, scratch, range_ticks=1000)
+    views.apply(rows.where("tick <= 4500"), 0, ("positions",))
+    seen = []
+    monkeypatch.setattr(K.T, "track", lambda r, hits, track=K.T.track: seen.append(r) or track(r, hits=hits))
+    views.apply(rows.where("tick > 4500"), 1, ("positions",))
+    assert seen[0].where("kind = 0").agg(F.min("tick")).first()[0] == 4000
+    last = T.positions(T.track(T.game_rows(clean_readings(rows)), hits=False)).orderBy(F.desc("tick")).first()
+    assert _rows(views.view("positions")) == [(7, 5000, last.run, last.x, last.y, last.heading, 5000)]
+
+
+def test_merged_table_compacts_without_changing_its_rows(spark, d, scratch):
+    raw = read(spark, d, "key_log")
+    store = ReadingStore(spark, scratch, range_ticks=500)
+    for i, p in enumerate([*_split(raw, 3), raw.limit(0)]):
+        store.write(p, i)
+        store.write(p, i)
+    want, before = _rows(S.readings(spark, d)), store.table.files()
+    assert _rows(store.readings()) == want
+    store.table.compact()
+    assert store.table.files() < before
+    store.table.remove_replaced()
+    again = ReadingStore(spark, scratch, range_ticks=500)
+    assert _rows(again.readings()) == want
+    files = again.table.files()
+    again.table.compact()
+    assert again.table.files() == files
+
+
 def test_calc_audit_stream_counts_each_request_once(spark, d, scratch):
     requests = read(spark, d, "calc_requests")
     parts = _split(requests, 3) + [requests.limit(50)]
