@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 HEADER, END = "### ", " </turn>\n"
 _CONTROL = re.compile(r"\\|###|</turn>")
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*) </turn>\n", re.DOTALL)
+_ROLE = re.compile(r"### ((?:[^\\:]|\\.)*+): ", re.DOTALL)
 BATCH_CHARS = 4 << 20
 
 
@@ -34,6 +34,15 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(\\|###|</turn>|:)", r"\1", text)
 
 
+def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn; a text never holds the end of a turn unescaped."""
+    at = 0
+    while role := _ROLE.match(formatted, at):
+        stop = formatted.index(END, role.end())
+        yield unescaped(role[1]), unescaped(formatted[role.end():stop])
+        at = stop + len(END)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -114,8 +123,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     out = {"conv_id": row["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
                     turns, loss = hashlib.sha256(), hashlib.sha256()
                 text = row["formatted"]
-                for role, body in _TURN.findall(text):
-                    turns.update(f"{unescaped(role)}\n{unescaped(body)}\n".encode())
+                for role, body in read_turns(text):
+                    turns.update(f"{role}\n{body}\n".encode())
                     out["n_turns"] += 1
                 learnt = unescaped(text[row["loss_start"]:row["loss_end"]])
                 loss.update(learnt.encode())
@@ -125,5 +134,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 yield out | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
         yield from _written(conversations(), pa.schema(kinds))
 
-    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
             .mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

@@ -4,12 +4,14 @@ Encoding keeps an agenda of adjacent symbol pairs ordered by the score of the
 piece that they would form, and always merges the best pair, the leftmost
 first.  Pieces never reach over the start of a word, so every distinct word of
 a block is encoded once, and all words take their next merge together with
-array operations.
+array operations.  A long word has a queue of its own, so its merges are not
+searched for anew each time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,6 +26,8 @@ SPACE = "▁"
 BLOCK = 2 << 20
 # Words whose ids a worker remembers before it starts anew.
 KNOWN_WORDS = 500_000
+# Words with more characters are merged one at a time.
+LONG_WORD = 400
 
 
 class Pieces:
@@ -58,6 +62,7 @@ class Pieces:
         scores = np.array([self.library.get_score(i) for i in range(n)])
         # Rank 1 is the best score; equal scores share a rank.
         self.rank = np.unique(-scores, return_inverse=True)[1].astype(np.int32) + 1
+        self.pairs = pairs
         self._fill(pairs)
         merging = {c for piece in ids if len(piece) > 1 for c in piece}
         # ASCII characters that never merge end a word, so that words repeat more often.
@@ -136,6 +141,14 @@ class Pieces:
             piece[same] = self.merged(left[same], right[same])
             return piece, np.where(piece >= 0, self.rank[piece], never)
 
+        count = np.bincount(owner)
+        for word in np.flatnonzero(count > LONG_WORD):
+            a, b = np.searchsorted(owner, [word, word + 1])
+            merged, kept = self._merge_long(symbol[a:b])
+            done.append((merged, np.full(len(kept), word), a + kept))
+        if done:
+            short = count[owner] <= LONG_WORD
+            symbol, owner, place = symbol[short], owner[short], place[short]
         same = np.append(owner[1:] == owner[:-1], False) if len(owner) else np.zeros(0, bool)
         piece, rank = agenda(symbol, np.append(symbol[1:], -1)[:len(symbol)], same)
         while len(symbol):
@@ -168,6 +181,31 @@ class Pieces:
         order = np.argsort(place)
         return symbol[order], owner[order], place[order]
 
+    def _merge_long(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge one word: its symbols, and where in the word each of them begins."""
+        n, symbol, rank, pairs = len(symbols), symbols.tolist(), self.rank, self.pairs
+        after, before, gone = list(range(1, n + 1)), list(range(-1, n - 1)), -2
+        piece = self.merged(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(piece >= 0)
+        agenda = list(zip(rank[piece[at]].tolist(), at.tolist(), (symbols[at].astype(np.int64) << 32 | symbols[at + 1]).tolist()))
+        heapq.heapify(agenda)
+        while agenda:
+            _, i, pair = heapq.heappop(agenda)
+            j = after[i]
+            if symbol[i] == gone or j == n or symbol[i] << 32 | symbol[j] != pair:
+                continue  # one of the two has merged with another neighbour
+            symbol[i], symbol[j], after[i] = pairs[pair], gone, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n:
+                    key = symbol[left] << 32 | symbol[right]
+                    if symbol[left] >= 0 and key in pairs:
+                        heapq.heappush(agenda, (int(rank[pairs[key]]), left, key))
+        found = np.array(symbol, np.int32)
+        kept = np.flatnonzero(found != gone)
+        return found[kept], kept
+
     def encode(self, column: pa.Array, check: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts end to end, and where each text's ids begin and end.
 

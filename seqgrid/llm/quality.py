@@ -27,7 +27,11 @@ def indicators(column: pa.Array) -> Iterator[np.ndarray]:
     """The distinct features of each text; an empty text has none."""
     texts = Texts(column)
     data = np.concatenate([texts.data, np.zeros(2, np.uint8)]).astype(np.uint32)
-    trigram = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    second, third = data[1:-1].copy(), data[2:].copy()
+    # A text ends in zeros, not in the next one.
+    last = texts.offsets[1:][np.diff(texts.offsets) > 0] - 1
+    second[last], third[last], third[np.maximum(last - 1, 0)] = 0, 0, 0
+    trigram = data[:-2] << 16 | second << 8 | third
     feature = ((trigram * np.uint32(0x9E3779B1)) >> np.uint32(14)).astype(np.int64)
     doc, start, end = texts.words
     word = texts.hashes(start, end)

@@ -54,7 +54,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     joined = source.join(_shared(source, least), "id", "left")
     chunks = F.when(F.col("refers_to").isNull(), _chunks(F.col("payload"))).otherwise(F.array(F.lit("")))
     rows = (joined.select("id", "url", "refers_to", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("total"),
-                          chunks.alias("chunks")).withColumn("n", F.size("chunks"))
+                          chunks.alias("chunks")).withColumns({"n": F.size("chunks"), "written": F.monotonically_increasing_id()})
             .select("*", F.posexplode("chunks").alias("k", "chunk")))
     name = lambda k: F.concat(F.lit("<urn:page:"), F.col("id"), F.when(k > 0, F.concat(F.lit(":"), k)).otherwise(""), F.lit(">"))
     later, revisit = F.col("k") > 0, F.col("refers_to").isNotNull()
@@ -68,6 +68,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, field("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">")))),
         F.when(F.col("n") > 1, field("WARC-Segment-Number", F.col("k") + 1)),
+        # Repeated pages have equal ids; this tells their segments apart.
+        F.when(F.col("n") > 1, field("X-Written-Record", F.col("written"))),
         F.when(later, field("WARC-Segment-Origin-ID", name(F.lit(0)))),
         F.when(later & (F.col("k") == F.col("n") - 1), field("WARC-Segment-Total-Length", F.col("total") + len(HTTP))),
         F.lit("Content-Type: application/http; msgtype=response"),
@@ -76,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The chunked record table: ``type``, ``id``, ``chunk`` number, ``segmented``, ``refers_to``, ``digest`` and ``payload``."""
+    """The chunked record table: ``type``, ``id``, ``chunk`` number, ``segmented``, ``written``, ``refers_to``, ``digest`` and ``payload``."""
     raw = spark.read.option("lineSep", STOP + VERSION + BREAK).text(folder)
     head = F.substring_index("value", STOP, 1)
     field = lambda label: F.nullif(F.regexp_extract("head", rf"(?:^|\n){label}: ([^\r]*)", 1), F.lit(""))
@@ -88,7 +90,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     first = field("WARC-Segment-Number")
     return table.select(
         field("WARC-Type").alias("type"), page("WARC-Record-ID").alias("id"), F.coalesce(first.cast("int"), F.lit(1)).alias("chunk"),
-        first.isNotNull().alias("segmented"), page("WARC-Refers-To").alias("refers_to"),
+        first.isNotNull().alias("segmented"), field("X-Written-Record").try_cast("long").alias("written"), page("WARC-Refers-To").alias("refers_to"),
         F.regexp_extract(field("WARC-Payload-Digest"), "sha1:(.*)", 1).alias("digest"),
         F.when(F.startswith(block, F.lit(HTTP)) & (field("WARC-Type") != "continuation"), F.substr(block, F.lit(len(HTTP) + 1)))
         .otherwise(block).alias("payload"))
@@ -122,7 +124,7 @@ def page_index(spark: SparkSession, folder: str) -> DataFrame:
     records = read_records(spark, folder)
     whole = records.where("type = 'response' AND NOT segmented").select(
         "id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    parts = (records.where("segmented").select("id", "chunk", "payload").repartition("id").sortWithinPartitions("id", "chunk")
+    parts = (records.where("segmented").select("id", "chunk", "payload", "written").repartition("id").sortWithinPartitions("id", "written", "chunk")
              .mapInArrow(_joined, "id long, payload_bytes long, payload_digest string"))
     responses = stored(whole.unionByName(parts), "responses")
     revisits = records.where("type = 'revisit'").select("id", "refers_to")

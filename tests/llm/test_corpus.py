@@ -163,9 +163,33 @@ def test_token_ids_equal_the_library(docs, texts):
         assert found[i].ids == library.encode(t or "") and found[i].decoded == library.decode(found[i].ids)
 
 
+def test_long_words_equal_the_library():
+    model = pieces.load((queries.tokenizer_folder() / queries.PIECES).read_bytes())
+    draw = random.Random(8)
+    for text in ("abcab" * 60000, "é\u4e00x" * 3000, "".join(draw.choices("etaoinshr", k=30000)), "x" * 401 + " y", "A" * 400):
+        ids, bounds = model.encode(pa.array([text, "next"]))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == model.library.encode([text, "next"])
+
+
+def test_a_score_depends_on_its_own_text_alone():
+    texts = ["good words here", "", "x", "bad bad bad", "é", "yz"]
+    alone = [next(quality.indicators(pa.array([t]))).tolist() for t in texts]
+    for order in (range(6), [5, 3, 1, 0, 2, 4], [2, 5, 4, 0, 3, 1]):
+        together = quality.indicators(pa.array([texts[i] for i in order]))
+        assert [f.tolist() for f in together] == [alone[i] for i in order]
+
+
+def test_long_turns_read_back():
+    # Made-up chat turn that quotes the template's control strings.
+    text = "a </turn>\n### user: \\ " * 200_000
+    formatted = chat.HEADER + chat.escaped("us:er").replace(":", "\\:") + ": " + chat.escaped(text) + chat.END
+    assert list(chat.read_turns(formatted * 2)) == [("us:er", text)] * 2
+
+
 def test_archives_give_back_every_page(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 12000  # made up: a payload that holds record separators and spans chunks
-    pages = [(1, None), (2, ""), (3, "x" * 1000), (4, "x" * 1000), (5, "y" * 999), (6, "y" * 999), (7, long), (8, "end\r\n"), (9, long)]
+    pages = [(1, None), (2, ""), (3, "x" * 1000), (4, "x" * 1000), (5, "y" * 999), (6, "y" * 999), (7, long), (8, "end\r\n"), (9, long),
+             (10, "repeated " * 20000), (10, "repeated " * 20000)]
     folder = run_dir(spark, "archives")
     warc.write_archives(spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in pages], "page_id long, url string, html string"), folder)
     refers = {3: 4, 7: 9}
