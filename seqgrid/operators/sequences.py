@@ -7,8 +7,9 @@ lazy DataFrame built from built-in expressions.
 Shuffles and skew.  Frequencies aggregate partially on the map side, so a
 value held by a third of all rows costs no more than any other.  Per-row
 counts of equal values (``duplicate_counts``) either use a window, when the
-groups are known to be bounded (one submission), or aggregate and join back,
-which adaptive execution splits when one value is hot.
+groups are known to be bounded (one submission), or aggregate and join back
+with the rows of hot values spread.  Orders over a whole table are ranked in
+ranges instead of one window.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqgrid.functions.integers import canonical, parity
+from seqgrid.operators.spread import attach, global_positions
 
 
 def _cols(names: list[str]) -> list[Column]:
@@ -39,15 +41,15 @@ def duplicate_counts(df: DataFrame, col: str, by: list[str], name: str = "duplic
 
     With ``bounded_groups`` a window counts within ``(by, value)``; otherwise
     the counts are aggregated (map-side partial) and joined back on
-    ``(by, value)``, a plan whose hot keys adaptive execution splits.
+    ``(by, value)``, with the rows of frequent values spread over all tasks.
     """
     v = F.col(col)
     rows = df.where(v.isNotNull())
     if bounded_groups:
         w = Window.partitionBy(*by, col)
         return rows.withColumn(name, F.count(F.lit(1)).over(w) - 1)
-    counts = rows.groupBy(*by, col).agg((F.count(F.lit(1)) - 1).alias(name))
-    return rows.join(counts, [*by, col], "inner")
+    counts = rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias(name))
+    return attach(rows, counts, [*by, col], name).withColumn(name, F.col(name) - 1)
 
 
 def parity_split(df: DataFrame, col: str, order: list[str], by: list[str]) -> DataFrame:
@@ -55,6 +57,14 @@ def parity_split(df: DataFrame, col: str, order: list[str], by: list[str]) -> Da
     reverse input order, with the class size.  Empty classes give no rows."""
     v = F.col(col)
     rows = df.where(v.isNotNull()).withColumn("parity", parity(v))
+    if not by:
+        # The even class comes first in the order, so the odd one starts after it.
+        placed = global_positions(rows, [F.col("parity"), *[F.col(c).desc() for c in order]])
+        n = {r.parity: r["count"] for r in placed.groupBy("parity").count().collect()}
+        even = F.lit(n.get("even", 0))
+        return placed.select("parity", F.when(F.col("parity") == "even", even).otherwise(n.get("odd", 0)).cast("bigint").alias("n"),
+                             (F.col("out_pos") - F.when(F.col("parity") == "even", 0).otherwise(even)).cast("bigint").alias("out_pos"),
+                             v.alias("value"))
     w = Window.partitionBy(*by, "parity")
     wo = w.orderBy(*[F.col(c).desc() for c in order])
     return rows.select(*by, "parity",
@@ -66,6 +76,8 @@ def parity_split(df: DataFrame, col: str, order: list[str], by: list[str]) -> Da
 def sort_values(df: DataFrame, col: str, order: list[str], by: list[str]) -> DataFrame:
     """``by, out_pos, value``: non-NULL values in ascending order, duplicates kept."""
     v = F.col(col)
+    if not by:
+        return global_positions(df.where(v.isNotNull()), [v, *_cols(order)]).select("out_pos", v.alias("value"))
     w = Window.partitionBy(*by).orderBy(v, *_cols(order))
     return (df.where(v.isNotNull())
             .select(*by, (F.row_number().over(w) - 1).cast("bigint").alias("out_pos"), v.alias("value")))
@@ -77,7 +89,9 @@ def reverse_sequence(df: DataFrame, col: str, pos: str, by: list[str]) -> DataFr
     key = by or ["_all"]
     rows = df if by else df.withColumn("_all", F.lit(0))
     n = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    joined = rows.join(n, key, "inner")
+    # NULL is a group like any other.
+    n = n.select(*[F.col(k).alias(f"_n_{k}") for k in key], "_n")
+    joined = rows.join(n, [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in key], "inner")
     return joined.select(*by, (F.col("_n") - 1 - F.col(pos)).alias("out_pos"), F.col(col).alias("value"))
 
 

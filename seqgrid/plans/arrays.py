@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqgrid.operators import sequences as seq
+from seqgrid.operators.spread import attach, global_positions
 from seqgrid.operators.stats import describe, rank_values, value_counts_by
 from seqgrid.plans.output import attempt_dir, emit, latest_attempts
-from seqgrid.sources.records import read_sequences
+from seqgrid.sources.records import read_sequences, read_shapes
 from seqgrid.sources.tables import read
 
 MAX_POWER = 4
@@ -157,7 +158,7 @@ def global_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every value position, how many other positions anywhere hold the same value.
 
     A few values are held by a large share of all rows, so the counts are
-    aggregated and joined back rather than windowed per value.
+    aggregated and joined back, with the rows of these values spread.
     """
     values, _ = array_values(spark, data_dir)
     return (seq.duplicate_counts(values, "value", [], name="others", bounded_groups=False)
@@ -166,11 +167,9 @@ def global_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions per program and declared length, with NULL values and rejections."""
-    values, quarantine = array_values(spark, data_dir)
-    per_sub = values.groupBy("program", "sub_id").agg(
-        F.count(F.lit(1)).alias("length"),
-        F.count_if(F.col("value").isNull()).alias("nulls"))
-    accepted = per_sub.groupBy("program", "length").agg(
+    subs = read(spark, data_dir, "array_submissions").dropDuplicates(["sub_id"])
+    shapes, quarantine = read_shapes(subs, "sub_id", "body", ["length"], keep=["program"])
+    accepted = shapes.groupBy("program", "length").agg(
         F.count(F.lit(1)).alias("submissions"), F.sum("nulls").alias("null_values"))
     rejected = quarantine.groupBy("program").agg(F.count(F.lit(1)).alias("submissions")).select(
         "program", F.lit(None).cast("bigint").alias("length"), "submissions",
@@ -199,6 +198,17 @@ def submission_resubmits(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_sub_id", "program", F.col("n").alias("length"), "copies", "first_at", "last_at")
 
 
+def global_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every array value's place and rank in the ascending order of all values of all submissions.
+
+    Equal values follow their submission and position, and share a rank.
+    """
+    values = _non_null(array_values(spark, data_dir)[0]).select("sub_id", "pos", "value")
+    placed = global_positions(values, [F.col("value"), F.col("sub_id"), F.col("pos")])
+    first = placed.groupBy("value").agg((F.min("out_pos") + 1).alias("rank"), F.count(F.lit(1)).alias("n"))
+    return attach(placed, first, ["value"], "n").drop("n")
+
+
 QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 HEAVY_SHARE = 0.01
 

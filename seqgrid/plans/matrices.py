@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqgrid.operators.matrices import transpose
 from seqgrid.operators.sequences import to_lines
 from seqgrid.plans.output import emit, stored
-from seqgrid.sources.records import read_matrices
+from seqgrid.sources.records import read_matrices, read_shapes
 from seqgrid.sources.tables import read
 
 
@@ -45,10 +45,9 @@ def matrix_transpose_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matrices, cells and NULL cells per declared shape."""
-    cells, _ = matrix_cells(spark, data_dir)
-    per_matrix = cells.groupBy("sub_id", "rows_n", "cols_n").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"))
-    return per_matrix.groupBy("rows_n", "cols_n").agg(
-        F.count(F.lit(1)).alias("matrices"),
-        F.sum(F.col("rows_n") * F.col("cols_n")).alias("cells"),
-        F.sum("nulls").alias("null_cells"))
+    subs = read(spark, data_dir, "matrix_submissions").dropDuplicates(["sub_id"])
+    shapes, _ = read_shapes(subs, "sub_id", "body", ["rows_n", "cols_n"])
+    # Sums of the largest sizes can leave 64 bits; they are NULL then.
+    total = lambda c: F.sum(F.col(c).cast("decimal(38,0)")).try_cast("bigint")
+    return shapes.groupBy("rows_n", "cols_n").agg(
+        F.count(F.lit(1)).alias("matrices"), total("values").alias("cells"), total("nulls").alias("null_cells"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seqgrid.functions.integers import idiv
 from seqgrid.operators import tracks as T
 from seqgrid.operators.scan import DEFAULT_BUCKET, running
-from seqgrid.plans.output import emit, stored
+from seqgrid.plans.output import emit, stored, write_parquet
 from seqgrid.session import run_dir
 from seqgrid.sources.boards import session_boards as parse_boards
 from seqgrid.sources.keylog import ReadingStore, clean_readings, decode
@@ -189,6 +189,21 @@ def rejected_turns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("setter") & ~F.col("is_restart")).alias("turns"))
 
 
+def run_lengths(spark: SparkSession, data_dir: str, bucket_ticks: int = DEFAULT_BUCKET) -> DataFrame:
+    """Every stretch of successive kept ticks of a run on one heading.
+
+    A stretch starts where a command sets the heading, which is always a command
+    on the other axis or a restart.  Stretches are numbered by a running count,
+    so one that crosses a border between tick buckets stays whole.
+    """
+    pos = T.positions(game_track(spark, data_dir, spawns=False, bucket_ticks=bucket_ticks))
+    pos = stored(pos.select("session_id", "tick", "run", "heading", F.col("setter").cast("bigint").alias("turn")), "headings")
+    numbered = running(pos, ["session_id"], ["tick"], idiv(F.col("tick"), bucket_ticks), {"stretch": ("sum", F.col("turn"))})
+    found = numbered.groupBy("session_id", "run", "heading", "stretch").agg(
+        F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"), F.count(F.lit(1)).alias("ticks"))
+    return found.select("session_id", "first_tick", "last_tick", "run", "heading", "ticks")
+
+
 def wall_exits_table(tracked: DataFrame) -> DataFrame:
     """First position outside the board per run (sessions with a board only)."""
     pos = T.positions(tracked).where(F.col("width").isNotNull())
@@ -221,6 +236,22 @@ def cell_matches(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("session_id", "tick", "target.spawn_no", "run", "x", "y", "target.placed"))
 
 
+def occupied_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Berry placements on cells that the session's head ever held, and those on other cells.
+
+    Both sets are written as tables of their own, ``occupied`` and ``free``; the
+    result holds them together, told apart by ``occupied``.
+    """
+    head = T.positions(game_track(spark, data_dir, spawns=False)).select("session_id", "x", "y")
+    cells = stored(head.distinct(), "held-cells")
+    points = read(spark, data_dir, "berry_spawns").dropDuplicates(["session_id", "spawn_no"])
+    base, sets = run_dir(spark, "occupied_filter"), []
+    for name, keep in (("occupied", True), ("free", False)):
+        found = write_parquet(T.occupied_filter(points, cells, ["session_id"], keep), f"{base}/{name}")
+        sets.append(found.select("session_id", "spawn_no", "tick", "x", "y", F.lit(keep).alias("occupied")))
+    return sets[0].unionByName(sets[1])
+
+
 def scores_table(tracked: DataFrame) -> DataFrame:
     """Ticks, hits, capped score and tick range of every run."""
     runs = T.positions(tracked).groupBy("session_id", "run").agg(

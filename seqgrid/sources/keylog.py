@@ -78,7 +78,7 @@ def clean_readings(raw: DataFrame, fields: list[str] | None = None) -> DataFrame
 # A stored range of a session holds this many ticks, eight hours of play.
 RANGE_TICKS = 1 << 18
 # Sessions are spread over this many parts per range.
-SESSION_PARTS = 64
+SESSION_PARTS = 16
 
 
 def part_of(session: Column, span: Column) -> Column:

@@ -6,11 +6,11 @@ into long-format rows -- ``(id, pos, value)`` for sequences and
 ``(id, row_idx, col_idx, value)`` for matrices -- and sends every other record
 to a quarantine table with a reason.
 
-The work is one narrow pass: tokens are split with a JVM regular expression and
+Values take one narrow pass: tokens are split with a JVM regular expression and
 exploded with their positions, so no shuffle is needed and no per-row Python
 runs.  A header may promise more values than the text holds; the missing
 positions are generated as NULL in bounded chunks, so even a header of two
-billion never builds one huge array.
+billion never builds one huge array; jobs that only count them use ``read_shapes``.
 """
 
 from __future__ import annotations
@@ -47,19 +47,44 @@ def _size_checks(body: Column, names: list[str]) -> tuple[list[Column], Column]:
 
 
 def _null_tail(df: DataFrame, keep: list[str], start: Column, stop: Column) -> DataFrame:
-    """Rows with ``k`` in ``[start, stop)`` and a NULL value, generated in chunks."""
-    chunked = (df.where(stop > start)
-               .select(*keep, start.alias("_start"), stop.alias("_stop"))
-               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                          F.call_function("div", F.col("_stop") - F.col("_start") - 1,
-                                                                          F.lit(NULL_CHUNK)))))
-               .withColumn("_lo", F.col("_start") + F.col("_chunk") * NULL_CHUNK))
-    return (chunked
-            .select(*keep, F.explode(F.sequence(F.col("_lo"),
-                                                F.least(F.col("_lo") + NULL_CHUNK, F.col("_stop")) - 1)).alias("k"))
+    """Rows with ``k`` in ``[start, stop)`` and a NULL value.
+
+    A range is cut into 65,536 parts at most, and these again, so that no array
+    grows with it; the last parts are dealt over all tasks before they become rows.
+    """
+    spans = df.where(stop > start).select(*keep, start.alias("_lo"), stop.alias("_hi"))
+    for size in (NULL_CHUNK ** 3, NULL_CHUNK ** 2, NULL_CHUNK):
+        number = F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("_hi") - F.col("_lo") - 1, F.lit(size)))
+        spans = (spans.select(*keep, "_lo", "_hi", F.explode(number).alias("_no"))
+                 .withColumn("_lo", F.col("_lo") + F.col("_no") * size)
+                 .withColumn("_hi", F.col("_lo") + F.least(F.lit(size), F.col("_hi") - F.col("_lo"))).drop("_no"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (spans.repartition(tasks, keep[0], "_lo")
+            .select(*keep, F.explode(F.sequence("_lo", F.col("_hi") - 1)).alias("k"))
             .withColumn("value", F.lit(None).cast("bigint")))
 
 
+def read_shapes(records: DataFrame, id_col: str, text_col: str, sizes: list[str],
+                keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The declared ``sizes`` of every record, how many ``values`` they promise, and how many of these are ``nulls``.
+
+    Returns ``(shapes, quarantine)``.  Missing values are counted, never made, so
+    a header of any size costs no more than its text.
+    """
+    keep = keep or []
+    found, reason = _size_checks(F.col(text_col), sizes)
+    headed = records.select(id_col, *keep, text_col, *[f.alias(s) for f, s in zip(found, sizes)], reason.alias("reason"))
+    promised = F.lit(1).cast("bigint")
+    for s in sizes:
+        promised = promised * F.col(s)
+    shapes = (headed.where(F.col("reason").isNull())
+              .select(id_col, *keep, *sizes, promised.alias("values"), tokens(F.col(text_col)).alias("_tok")))
+    given = F.slice("_tok", len(sizes) + 1, F.least(F.col("values"), F.size("_tok").cast("bigint")).cast("int"))
+    valid = F.size(F.filter(given, lambda t: parse_int(t).isNotNull()))
+    return (shapes.select(id_col, *keep, *sizes, "values", (F.col("values") - valid).alias("nulls")),
+            headed.where(F.col("reason").isNotNull()).select(id_col, *keep, "reason"))
+
+
 def read_sequences(records: DataFrame, id_col: str, text_col: str,
                    keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse ``length v1 v2 ...`` records into ``(id, *keep, pos, value)`` rows.
