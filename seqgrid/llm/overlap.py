@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqgrid.llm.copies import mark_groups
-from seqgrid.llm.near import BITMAP, components, confirmed, fingerprints, hub_pairs, open_pairs
+from seqgrid.llm.near import BITMAP, components, fingerprints, hub_pairs, open_pairs
 from seqgrid.llm.text import Texts, blocks, mix, window_hashes
 from seqgrid.plans.output import stored
 
@@ -195,6 +195,26 @@ def meeting_places(indexed: DataFrame) -> DataFrame:
     return stored(shared.join(gone, ["id", "bucket"], "left_anti"), "kept-segments")
 
 
+def verified(pairs: DataFrame, units: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    A bit that only one bitmap has stands for a shingle that only one set has,
+    which rules most other pairs out.  Of the pairs left, one set travels to the
+    other.  Pairs and sets both grow with the corpus, so neither is broadcast.
+    """
+    side = lambda end: units.select(F.col("id").alias(end), F.struct("n", "bits").alias(f"of_{end}")).hint("merge")
+    enough = lambda shared, sizes: 100 * shared >= percent * (sizes - shared)
+    alone = lambda x, y: F.aggregate(F.zip_with(f"of_{x}.bits", f"of_{y}.bits", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
+                                     F.lit(0), lambda total, more: total + more)
+    most = F.least(F.col("of_a.n") - alone("a", "b"), F.col("of_b.n") - alone("b", "a"))
+    close = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(enough(most, F.col("of_a.n") + F.col("of_b.n")))
+                   .select("a", "b"), "overlap-close")
+    whole = lambda end: units.select(F.col("id").alias(end), F.col("units").alias(f"set_{end}")).hint("merge")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return (close.join(whole("a"), "a").join(whole("b"), "b")
+            .where(enough(shared, F.size("set_a") + F.size("set_b"))).select("a", "b"))
+
+
 def overlapping(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``.
 
@@ -214,8 +234,8 @@ def overlapping(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     pairs = stored(first.union(hub_pairs(places)).distinct(), "segment-pairs")
     texts = _texts(docs, doc_id, text).join(places.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     units = stored(sets(texts), "shingle-sets")
-    roots = components(stored(confirmed(pairs, units, percent / 100), "overlap-links"))
-    more = stored(confirmed(stored(open_pairs(places, roots, units, percent / 100), "segment-pairs"), units, percent / 100), "overlap-links")
+    roots = components(stored(verified(pairs, units, percent), "overlap-links"))
+    more = stored(verified(stored(open_pairs(places, roots, units, percent / 100), "segment-pairs"), units, percent), "overlap-links")
     if not more.isEmpty():
         roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
     placed = stored(members.join(roots.withColumnRenamed("id", "bag_id"), "bag_id", "left")
