@@ -18,12 +18,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], weight: str) -> D
     go through the shuffle for all other keys as well, but under keys of their
     own that spread them over all tasks.  NULL keys match each other.
     """
-    facts = stored(facts, "facts")
     names = [c for c in facts.columns if c not in keys]
+    # Stored as a column: a literal would drop out of the join's keys.
+    facts = stored(facts.withColumn("_zero", F.lit(0).cast("bigint")), "facts")
     total = facts.agg(F.sum(weight)).first()[0] or 0
 
-    def side(part: DataFrame, mark: str) -> DataFrame:
-        return part.select(*[F.col(k).alias(f"{mark}{k}") for k in keys], F.struct(*names).alias(mark))
+    def side(part: DataFrame, mark: str, *more: str) -> DataFrame:
+        return part.select(*more, *[F.col(k).alias(f"{mark}{k}") for k in keys], F.struct(*names).alias(mark))
 
     def same(mark: str) -> list[Column]:
         return [F.col(k).eqNullSafe(F.col(f"{mark}{k}")) for k in keys]
@@ -31,7 +32,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], weight: str) -> D
     often = F.col(weight) * FREQUENT >= total
     frequent = rows.join(F.broadcast(side(facts.where(often), "_often")), same("_often"), "left")
     spread = F.when(F.col("_often").isNull(), 0).otherwise(F.xxhash64(*rows.columns).bitwiseOR(1))
-    others = side(facts.where(~often), "_other").withColumn("_zero", F.lit(0).cast("bigint"))
+    others = side(facts.where(~often), "_other", "_zero")
     found = frequent.withColumn("_spread", spread).join(others, [*same("_other"), F.col("_spread") == F.col("_zero")], "left")
     return found.select(*rows.columns, *[F.coalesce(f"_often.{c}", f"_other.{c}").alias(c) for c in names])
 

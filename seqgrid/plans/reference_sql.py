@@ -130,6 +130,13 @@ SELECT sub_id, pos, value, (count(*) OVER (PARTITION BY value) - 1)::BIGINT AS o
 FROM vals WHERE value IS NOT NULL
 """
 
+GLOBAL_VALUE_RANKS_SQL = f"""
+WITH {ARRAY_VALUES_CTE}
+SELECT sub_id, pos, value, (row_number() OVER (ORDER BY value, sub_id, pos) - 1)::BIGINT AS out_pos,
+       rank() OVER (ORDER BY value)::BIGINT AS rank
+FROM vals WHERE value IS NOT NULL
+"""
+
 SEQUENCE_LENGTH_HISTOGRAM_SQL = f"""
 WITH {ARRAY_VALUES_CTE},
 per AS (SELECT program, sub_id, count(*) AS length, count(*) - count(value) AS nulls FROM vals GROUP BY ALL),
@@ -356,6 +363,7 @@ QUERIES: dict[str, str] = {
     "global_median": GLOBAL_MEDIAN_SQL,
     "value_counts_global": VALUE_COUNTS_GLOBAL_SQL,
     "global_duplicate_counts": GLOBAL_DUPLICATE_COUNTS_SQL,
+    "global_value_ranks": GLOBAL_VALUE_RANKS_SQL,
     "sequence_length_histogram": SEQUENCE_LENGTH_HISTOGRAM_SQL,
     "submission_resubmits": SUBMISSION_RESUBMITS_SQL,
     "matrix_ingest": MATRIX_INGEST_SQL,

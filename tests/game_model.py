@@ -78,6 +78,24 @@ def run_scores(ticks: list) -> list:
     return [(sid, run, n, h, min(h, CAP), h > CAP, lo, hi) for (sid, run), (n, lo, hi, h) in runs.items()]
 
 
+def run_lengths(ticks: list) -> list:
+    """Stretches of one heading; a restart always opens a new one."""
+    out, now = [], None
+    for sid, tick, cmd, heading, _r, _dx, _dy, run, *_rest in ticks:
+        if now != (sid, run, heading):
+            now = (sid, run, heading)
+            out.append([sid, tick, tick, run, heading, 0])
+        out[-1][2] = tick
+        out[-1][5] += 1
+    return [tuple(r) for r in out]
+
+
+def occupied(ticks: list, spawns: pd.DataFrame) -> list:
+    held = {(sid, x, y) for sid, _t, _c, _h, _r, _dx, _dy, _run, x, y, _hits in ticks}
+    return [(s.session_id, s.spawn_no, s.tick, s.x, s.y, (s.session_id, s.x, s.y) in held)
+            for s in spawns.drop_duplicates(["session_id", "spawn_no"]).itertuples(index=False)]
+
+
 def wall_exits(ticks: list, boards: dict) -> list:
     first = {}
     for sid, tick, *_rest in ticks:

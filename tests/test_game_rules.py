@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 import game_model as M
+from seqgrid.operators import tracks as T
 from seqgrid.plans import sessions as S
 
 
@@ -70,6 +71,22 @@ def test_small_bucket_changes_nothing(spark, case):
     assert got == want
 
 
+def test_stretches_and_occupied_cells(spark, case):
+    data_dir, model, spawns = case
+    want = _norm(M.run_lengths(model["ticks"]))
+    assert _rows(S.run_lengths(spark, data_dir)) == want
+    assert _rows(S.run_lengths(spark, data_dir, bucket_ticks=7)) == want
+    assert _rows(S.occupied_filter(spark, data_dir)) == _norm(M.occupied(model["ticks"], spawns))
+
+
+def test_placements_after_a_quit_belong_to_the_last_run_played(spark):
+    """Made-up log: a restart after the quit must not count."""
+    log = spark.createDataFrame([(1, t, c) for t, c in enumerate(["R", "D", "quit", "restart", None], 1)], "session_id long, tick long, cmd string")
+    berry = spark.createDataFrame([(1, 1, 5, 0, 0)], "session_id long, spawn_no long, tick long, x int, y int")
+    placed = T.track(T.game_rows(log, berry)).where("kind = 1").first()
+    assert (placed.run, placed.x, placed.y) == (0, 1, 1)
+
+
 def test_every_hit_is_a_cell_match(spark, data_root):
     folder = f"{data_root}/sf0.001"
     pairs = S.cell_matches(spark, folder).select("session_id", "tick").distinct()

@@ -9,7 +9,7 @@ JOBS = {
     **{n: getattr(arrays, n) for n in [
         "array_ingest", "array_stats_report", "array_frequency_report", "array_reverse_export",
         "array_duplicate_report", "array_parity_export", "sort_values", "power_sums", "value_stats_by_program",
-        "global_median", "value_counts_global", "global_duplicate_counts", "sequence_length_histogram",
+        "global_median", "value_counts_global", "global_duplicate_counts", "global_value_ranks", "sequence_length_histogram",
         "submission_resubmits"]},
     **{n: getattr(matrices, n) for n in ["matrix_ingest", "matrix_transpose_export", "matrix_shape_profile"]},
     **{n: getattr(numbers, n) for n in [
