@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from seqgrid.operators import sequences as seq
 from seqgrid.operators.spread import attach, global_positions
 from seqgrid.operators.stats import describe, rank_values, value_counts_by
-from seqgrid.plans.output import attempt_dir, emit, latest_attempts
+from seqgrid.plans.output import emit
+from seqgrid.sources.merged import MergedTable
 from seqgrid.sources.records import read_sequences, read_shapes
 from seqgrid.sources.tables import read
 
 MAX_POWER = 4
+# Stored reports are cut into this many parts by submission.
+SUBMISSION_PARTS = 16
 
 
 def array_values(spark: SparkSession, data_dir: str, program: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -250,28 +253,28 @@ def approx_top_values(spark: SparkSession, data_dir: str, share: float = HEAVY_S
 class StatsReportStore:
     """The 'stats' report kept current over batches of raw submissions.
 
-    Each batch writes its own report and quarantine rows under its batch id,
-    in a new attempt folder; readers keep one attempt per batch, so rerunning
-    a batch changes nothing.  A submission id is one
-    submission however often it arrives (its rows are copies), so the reader
-    keeps one row per id.
+    Reports and rejections merge into tables of their own by submission.  A
+    submission id is one submission however often it arrives (its rows are
+    copies), and a batch that runs again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        part = F.pmod(F.xxhash64("sub_id"), F.lit(SUBMISSION_PARTS)).cast("string")
+        self.reports = MergedTable(spark, f"{path.rstrip('/')}/report", self._one_report, part)
+        self.rejected = MergedTable(spark, f"{path.rstrip('/')}/quarantine", lambda rows: rows.dropDuplicates(["sub_id"]), part)
 
-    def apply(self, batch: DataFrame, batch_id) -> None:
-        subs = batch.dropDuplicates(["sub_id"])
-        values, quarantine = read_sequences(subs, "sub_id", "body", keep=["program"])
-        report = stats_report(values.where(F.col("program") == "stats"))
-        report.write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/report/batch={batch_id}"))
-        quarantine.write.mode("errorifexists").parquet(attempt_dir(f"{self.path}/quarantine/batch={batch_id}"))
-
-    def report(self) -> DataFrame:
-        rows = latest_attempts(self.spark.read.parquet(f"{self.path}/report"))
+    @staticmethod
+    def _one_report(rows: DataFrame) -> DataFrame:
         one = rows.groupBy("sub_id").agg(F.min(F.struct("n", "mean", "median", "stddev")).alias("r"))
         return one.select("sub_id", "r.n", "r.mean", "r.median", "r.stddev")
 
+    def apply(self, batch: DataFrame, batch_id: str | int) -> None:
+        values, quarantine = read_sequences(batch.dropDuplicates(["sub_id"]), "sub_id", "body", keep=["program"])
+        self.reports.add(stats_report(values.where(F.col("program") == "stats")), batch_id)
+        self.rejected.add(quarantine, batch_id)
+
+    def report(self) -> DataFrame:
+        return self.reports.read()
+
     def quarantine(self) -> DataFrame:
-        return latest_attempts(self.spark.read.parquet(f"{self.path}/quarantine")).dropDuplicates(["sub_id"])
+        return self.rejected.read()

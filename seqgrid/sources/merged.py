@@ -120,3 +120,19 @@ class MergedTable:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
         self._replaced = []
+
+
+def compact_stores(stores: dict[str, tuple[MergedTable, Callable[[], DataFrame], str]]) -> DataFrame:
+    """Compact each store and report on it: ``store``, ``rows``, ``total``, ``files_before`` and ``files_after``.
+
+    A store is its table, a function that reads its current rows, and the column
+    of these that ``total`` adds up.  Replaced files are deleted once the new ones count.
+    """
+    found = []
+    for name, (table, rows, column) in stores.items():
+        before = table.files()
+        table.compact()
+        table.remove_replaced()
+        n, total = rows().agg(F.count(F.lit(1)), F.sum(column)).first()
+        found.append((name, n, total or 0, before, table.files()))
+    return table.spark.createDataFrame(found, "store string, rows long, total long, files_before long, files_after long")

@@ -80,11 +80,15 @@ class KeyLogViews:
         self.spark, self.path, self.spawns, self.boards = spark, path.rstrip("/"), spawns, boards
         self.range_ticks = range_ticks
         self.store = ReadingStore(spark, f"{self.path}/readings", range_ticks)
+        self._summaries: dict[str, MergedTable] = {}
 
     def summaries(self, name: str) -> MergedTable:
         """The table of range summaries behind a view: ``tracks`` or ``minutes``."""
-        # All ranges of a session share a part here: there is one row per 2^18 ticks.
-        return MergedTable(self.spark, f"{self.path}/{name}", newest, part_of(F.col("session_id"), F.lit("all")))
+        if name not in self._summaries:
+            # All ranges of a session share a part here: there is one row per 2^18 ticks.
+            part = part_of(F.col("session_id"), F.lit("all"))
+            self._summaries[name] = MergedTable(self.spark, f"{self.path}/{name}", newest, part)
+        return self._summaries[name]
 
     def apply(self, batch: DataFrame, batch_id: str | int, views: tuple[str, ...]) -> None:
         """Merge one batch of raw rows in and refresh the named views: positions, scores, exits or minutes."""
