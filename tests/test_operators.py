@@ -111,8 +111,9 @@ def test_matrix_transpose_roundtrip(spark):
     assert lines[(2, 0)] == "1 NULL" and lines[(2, 1)] == "NULL NULL"
     assert sorted(transpose(transpose(cells)).collect()) == sorted(cells.collect())
     assert {r.sub_id for r in quarantine.collect()} == {3, 4}
-    plan = transpose(cells)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    # Transposing adds no shuffle to that of the reader, which only deals missing values over the tasks.
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (cells, transpose(cells))]
+    assert [p.count("Exchange") for p in plans] == [1, 1] and "REPARTITION_BY_NUM" in plans[1]
 
 
 def test_number_parsing_and_profiles(spark):
