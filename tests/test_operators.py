@@ -112,7 +112,7 @@ def test_matrix_transpose_roundtrip(spark):
     assert sorted(transpose(transpose(cells)).collect()) == sorted(cells.collect())
     assert {r.sub_id for r in quarantine.collect()} == {3, 4}
     # Transposing adds no shuffle to that of the reader, which only deals missing values over the tasks.
-    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (cells, transpose(cells))]
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (cells.select("*"), transpose(cells))]
     assert [p.count("Exchange") for p in plans] == [1, 1] and "REPARTITION_BY_NUM" in plans[1]
 
 
