@@ -1,8 +1,9 @@
 """Grouped statistics: count, mean, exact median, sample deviation, extremes.
 
 Means are summed exactly as ``decimal(38,0)`` (no 64-bit overflow) and divided
-once in double.  The deviation uses Spark's one-pass, mergeable
-``stddev_samp``, which is exactly 0 for equal values and NULL for one value.
+once in double.  Deviations are 0 for equal values and NULL for one value.
+They are exact values rounded once, as long as a group's deviation times its
+number of values stays under 2^60, and within 1e-15 of them beyond.
 
 Medians are exact.  Two plans are offered:
 
@@ -100,11 +101,27 @@ def exact_mean(total: Column, n: Column) -> Column:
     return F.when(small, total.cast("double") / n).otherwise((whole + rest).cast("double"))
 
 
-def deviation(total: Column, squares: Column, n: Column) -> Column:
-    """Sample deviation from sums of distances to a whole number near the mean; NULL for one value."""
+def rough_deviation(total: Column, squares: Column, n: Column) -> Column:
+    """Sample deviation from sums of distances to a whole number near the mean, in double; NULL for one value."""
     return F.when(n > 1, F.sqrt(F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))))
 
 
+def exact_deviation(rough: Column, total: Column, squares: Column, n: Column) -> Column:
+    """The sample deviation rounded once, from a rough value and exact decimal sums of distances.
+
+    The rough value, scaled to a whole number of 30 bits or more, is squared
+    exactly.  What is missing to the true variance gives a small correction,
+    and only adding that one rounds.
+    """
+    wide = lambda c: c.cast("decimal(38,0)")
+    scale = F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(F.lit(0), 30 - F.floor(F.log2(rough))).cast("int"))
+    whole = F.round(rough * scale).cast("long")
+    pairs = wide(n) * wide(n - 1)
+    missing = (wide(n) * squares - total * total) * wide(scale) * wide(scale) - pairs * wide(whole) * wide(whole)
+    step = missing.cast("double") / (2 * pairs.cast("double") * whole)
+    return F.when((rough > 0) & (rough * n < 2.0 ** 60), (whole + (step - step * step / (2 * whole))) / scale).otherwise(rough)
+
+
 def describe(df: DataFrame, col: str, by: list[str], bounded: bool = False,
              extremes: bool = False, distinct_of: str | None = None) -> DataFrame:
     """``by, [groups,] n, mean, median, stddev[, min, max]`` of non-NULL values.
@@ -126,17 +143,22 @@ def describe(df: DataFrame, col: str, by: list[str], bounded: bool = False,
     stats = (rows.groupBy(*key).agg(*aggs).withColumn("mean", exact_mean(F.col("_sum"), F.col("n")))
              .withColumn("_anchor", F.expr("_sum div n")))
     if bounded:
-        away = lambda x: (x.cast("decimal(20,0)") - F.col("_anchor")).cast("double")
-        total = lambda f: F.aggregate("_sorted", F.lit(0.0), lambda a, x: a + f(away(x)))
-        stats = stats.withColumn("stddev", deviation(total(lambda d: d), total(lambda d: d * d), F.col("n")))
+        away = lambda x: x.cast("decimal(20,0)") - F.col("_anchor")
+        total = lambda kind, f: F.aggregate("_sorted", F.lit(0).cast(kind), lambda a, x: F.try_add(a, f(away(x).cast(kind))).cast(kind))
+        square = lambda d: F.try_multiply(d, d)
+        stats = (stats.withColumn("_rough", rough_deviation(total("double", lambda d: d), total("double", square), F.col("n")))
+                 .withColumn("_total", total("decimal(38,0)", lambda d: d)).withColumn("_squares", total("decimal(38,0)", square)))
         lo = F.element_at("_sorted", (idiv(F.col("n") - 1, 2) + 1).cast("int"))
         hi = F.element_at("_sorted", (idiv(F.col("n"), 2) + 1).cast("int"))
         stats = stats.withColumn("median", mid_average(lo, hi))
     else:
-        away = (v.cast("decimal(20,0)") - F.col("_anchor")).cast("double")
+        away = (v.cast("decimal(20,0)") - F.col("_anchor")).cast("decimal(38,0)")
+        near = away.cast("double")
         spread = (rows.join(stats.select(*key, "_anchor"), key).groupBy(*key)
-                  .agg(deviation(F.sum(away), F.sum(away * away), F.count(F.lit(1))).alias("stddev")))
+                  .agg(rough_deviation(F.sum(near), F.sum(near * near), F.count(F.lit(1))).alias("_rough"),
+                       F.try_sum(away).alias("_total"), F.try_sum(F.try_multiply(away, away)).alias("_squares")))
         stats = stats.join(spread, key).join(exact_median(rows, col, key), key)
+    stats = stats.withColumn("stddev", exact_deviation(*map(F.col, ("_rough", "_total", "_squares", "n"))))
     cols = [*by] + (["groups"] if distinct_of else []) + ["n", "mean", "median", "stddev"]
     if extremes:
         cols += ["min", "max"]
