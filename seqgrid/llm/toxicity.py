@@ -5,19 +5,21 @@ a letter in between costs a factor, so inserted characters do not hide an
 insult.  The start of a word counts as a letter.  Characters other than letters
 are left out, and single letters in a row are read as one word.
 
-Landmarks are words of labelled sentences, those that toxic ones prefer and
-those that clean ones use.  Nystroem's method maps a word to its similarities
-with the landmarks, and a linear support vector machine separates the two
-kinds.  As every map is linear in the sequences, the trained machine folds
-into one weight per sequence, so scoring a word needs no landmark.  A text's
-score depends on its most toxic words.
+The machine learns from labelled sentences.  A toxic text is mostly made of
+harmless ones, so each gives the sentences whose words speak most clearly for
+toxic texts, and clean texts give any of theirs.  A sentence is the sum of its
+words.  Nystroem's method maps it to its similarities with landmarks, which are
+words of those sentences, and a linear support vector machine separates the two
+kinds.  As every map is linear in the sequences, the trained machine folds into
+one weight per sequence, so scoring a word needs no landmark.  A text's score
+depends on its most toxic words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,8 +32,14 @@ from seqgrid.llm.text import Texts, blocks
 from seqgrid.plans.output import stored
 
 SAMPLE = 8000
-LANDMARKS = 1500
-BLOCK_COLUMNS = 4096
+SENTENCES = 12000  # of either kind, at most
+LANDMARKS = 1200
+PIECE = 32  # words; longer sentences count as several
+PART = 5
+# Log-likelihood ratios of a part: from CLEAR on, all sentences with it are toxic; below FAINT, none.
+CLEAR, FAINT = 12.0, 5.0
+COST = 10.0
+CHUNK = 1000
 SURE = 0.4
 LETTERS, LENGTH, GAPS, DECAY = 48, 4, 2, 0.5
 START = LETTERS - 1
@@ -124,83 +132,118 @@ class Model:
         return probability(self.measures(column) @ self.calibration[:-1] + self.calibration[-1])
 
 
-def fit_words(words: list[str], toxic: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, float]:
+class Landmarks:
+    """Landmark words, by letter sequence, and the similarities of sentences with them."""
+
+    def __init__(self, words: list[str]):
+        codes, sizes, _, _ = letters_of(pa.array(words))
+        parts = list(sequences(codes, sizes))
+        word, number = (np.concatenate([np.zeros(0, np.int64), *(p[k] for p in parts)]) for k in (0, 1))
+        value = np.concatenate([np.zeros(0), *(np.full(len(p[0]), p[2]) for p in parts)]) * scales(sizes)[word]
+        order = np.argsort(number, kind="stable")
+        self.n, self.word, self.number, self.value = len(sizes), word[order], number[order], value[order]
+        self.own = self.similarities(codes, sizes)
+
+    def similarities(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row per word of the given letter codes, one column per landmark."""
+        out = np.zeros(len(sizes) * self.n)
+        for word, number, factor in sequences(codes, sizes):
+            first = np.searchsorted(self.number, number)
+            times = np.searchsorted(self.number, number, side="right") - first
+            at = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+            cell = np.repeat(word, times) * self.n + self.word[at]
+            out += np.bincount(cell, weights=factor * self.value[at], minlength=len(out))
+        return out.reshape(len(sizes), self.n) * scales(sizes)[:, None]
+
+    def of_sentences(self, sentences: list[str]) -> np.ndarray:
+        """Sums of the similarities of each sentence's words."""
+        codes, sizes, doc, which = letters_of(pa.array(sentences))
+        out = np.zeros((len(sentences), self.n))
+        heads = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
+        if len(heads):
+            out[doc[heads]] = np.add.reduceat(self.similarities(codes, sizes)[which], heads)
+        return out
+
+    def folded(self, per_landmark: np.ndarray) -> np.ndarray:
+        """A weight per letter sequence that stands for a weight per landmark."""
+        return np.bincount(self.number, weights=self.value * per_landmark[self.word], minlength=LETTERS ** LENGTH).astype(np.float32)
+
+
+def fit_sentences(sentences: list[str], toxic: np.ndarray, landmarks: list[str]) -> tuple[np.ndarray, float]:
     """The folded machine: a weight per letter sequence and a constant."""
-    table = pa.array(words)
-    codes, sizes, doc, which = letters_of(table)
-    order = np.empty(len(words), np.int64)
-    order[doc] = which
-    n = len(sizes)
-    parts = list(sequences(codes, sizes))
-    word, number = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    value = np.concatenate([np.full(len(p[0]), p[2]) for p in parts]) * scales(sizes)[word]
-    column = np.unique(number, return_inverse=True)[1]
-    kernel = np.zeros((n, n))
-    for a in range(0, int(column.max(initial=0)) + 1, BLOCK_COLUMNS):
-        part = (column >= a) & (column < a + BLOCK_COLUMNS)
-        explicit = np.bincount(word[part] * BLOCK_COLUMNS + column[part] - a, weights=value[part], minlength=n * BLOCK_COLUMNS)
-        explicit = explicit.reshape(n, BLOCK_COLUMNS)
-        kernel += explicit @ explicit.T
-    spread, vectors = np.linalg.eigh(kernel)
+    marks = Landmarks(landmarks)
+    spread, vectors = np.linalg.eigh(marks.own)
     good = spread > 1e-3 * spread[-1]
     root = vectors[:, good] / np.sqrt(spread[good])
-    mapped = np.column_stack([kernel @ root, np.ones(n)])[order]
-    every = np.arange(mapped.shape[1])
-    machine = train_svm([(every, m) for m in mapped], 2.0 * toxic - 1, mapped.shape[1], cost)
-    per_landmark = root @ machine[:-1]
-    weights = np.bincount(number, weights=value * per_landmark[word], minlength=LETTERS ** LENGTH)
-    return weights.astype(np.float32), float(machine[-1])
-
-
-def landmark_words(counts: list, totals: dict, halves: tuple[int, ...], most: int) -> tuple[list[str], np.ndarray]:
-    """Words that toxic sentences prefer, and words of clean ones, by their sentences in the given halves."""
-    toxic, clean = (np.array([sum(r[f"{side}_{h}"] for h in halves) for r in counts], float) for side in ("toxic", "clean"))
-    n_toxic, n_clean = (sum(totals[f"{side}_{h}"] or 0 for h in halves) for side in ("toxic", "clean"))
-    rate = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
-    bad = [i for i in np.argsort(-toxic * rate, kind="stable") if toxic[i] >= 4 and rate[i] > 2][:most // 8]
-    good = [i for i in np.argsort(-clean, kind="stable") if clean[i] and rate[i] < 0.5]
-    # Frequent words, and as many rare ones: most words of a text are rare.
-    share = (most - len(bad)) // 2
-    good = good[:share] + good[share:][::max(1, (len(good) - share) // share)][:share]
-    return [counts[i].word for i in bad + good], np.array([1.0] * len(bad) + [0.0] * len(good))
-
-
-def count_words(sample: DataFrame) -> DataFrame:
-    """Different sentences per word, label and half.  A sentence that many copies share counts once."""
-    sentences = sample.select("label", "half", F.explode(F.split(F.lower("text"), r"[\n.!?]")).alias("sentence")).distinct()
-    words = (sentences.select("label", "half", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
-             .where("length(word) BETWEEN 3 AND 40"))
-    cells = [F.count_if((F.col("label") == k) & (F.col("half") == h)).alias(f"{side}_{h}")
-             for side, k in (("toxic", 1), ("clean", 0)) for h in (0, 1)]
-    return words.groupBy("word").agg(*cells)
-
-
-def clearest_words(counts: DataFrame, most: int) -> list:
-    """Up to ``most`` words each: those that speak most clearly for toxic texts, the most frequent and any of clean ones."""
-    toxic, clean = F.col("toxic_0") + F.col("toxic_1"), F.col("clean_0") + F.col("clean_1")
-    parts = [counts.where(toxic > 3).orderBy(F.desc(toxic * F.log((toxic + 0.5) / (clean + 0.5))), "word"),
-             counts.orderBy(F.desc(clean), "word"), counts.where(clean > 0).orderBy(F.xxhash64("word"), "word")]
-    return reduce(DataFrame.union, [p.limit(most) for p in parts]).distinct().orderBy("word").collect()
+    mapped = np.ones((len(sentences), root.shape[1] + 1), np.float32)
+    for a in range(0, len(sentences), CHUNK):
+        mapped[a:a + CHUNK, :-1] = marks.of_sentences(sentences[a:a + CHUNK]) @ root
+    machine = train_svm([(slice(None), m) for m in mapped], 2.0 * toxic - 1, mapped.shape[1], np.full(len(mapped), COST))
+    return marks.folded(root @ machine[:-1]), float(machine[-1])
+
+
+def split_sentences(sample: DataFrame) -> DataFrame:
+    """``half``, ``doc``, ``label`` and ``sentence``, in lower case, of at most ``PIECE`` words each."""
+    sentences = sample.select("half", "doc", "label", F.explode(F.split(F.lower("text"), r"[.!?]\s+|\n")).alias("line"))
+    pieces = F.regexp_extract_all("line", F.lit(rf"(?:\S++\s*+){{1,{PIECE}}}"), F.lit(0))
+    return sentences.select("half", "doc", "label", F.explode(pieces).alias("sentence"))
+
+
+def training_sentences(sentences: DataFrame, most: int) -> DataFrame:
+    """``half``, ``label``, ``sentence`` and ``word`` of at most ``most`` sentences of either kind.
+
+    Words are rated by their parts of five letters, so that the forms of an
+    insult count together: a part's ratio tells how much more often the toxic
+    texts of its half use it.  Toxic texts give the sentence with their
+    clearest word, unless it is faint, and all with a clear one; ``word`` names it.
+    """
+    words = (sentences.distinct().select("*", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
+             .where("word <> ''"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("word") + 2 - PART))
+    parts = F.transform(starts, lambda i: F.substring(F.concat(F.lit("^"), "word"), i, F.lit(PART)))
+    words = stored(words.select("*", F.explode(parts).alias("part")), "toxicity-words")
+    # A sentence that many copies share counts once.
+    once = words.select("half", "label", "sentence", "part").distinct()
+    cells = [F.count_if(F.col("label") == k).cast("double").alias(side) for side, k in (("toxic", 1), ("clean", 0))]
+    totals = once.groupBy("half").agg(*cells).select("half", (F.col("toxic") / (F.col("toxic") + F.col("clean"))).alias("share"))
+    term = lambda count, share: F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0)
+    ratios = (once.groupBy("half", "part").agg(*cells).join(F.broadcast(totals), "half")
+              .where("toxic > share * (toxic + clean)")
+              .select("half", "part", (term("toxic", F.col("share")) + term("clean", 1 - F.col("share"))).alias("ratio")))
+    rated = stored(words.where("label = 1").join(ratios, ["half", "part"]).groupBy("half", "doc", "sentence")
+                   .agg(F.max(F.struct("ratio", "word")).alias("best")), "toxicity-rated")
+    top = rated.groupBy("half", "doc").agg(F.max("best.ratio").alias("top"))
+    toxic = (rated.join(top, ["half", "doc"]).where(F.col("best.ratio") >= F.greatest(F.lit(FAINT), F.least("top", F.lit(CLEAR))))
+             .select("half", F.lit(1).alias("label"), "sentence", F.col("best.word").alias("word")).distinct())
+    clean = words.where("label = 0").select("half", "label", "sentence", F.lit(None).cast("string").alias("word")).distinct()
+    draw = F.xxhash64("sentence")
+    return toxic.orderBy(draw, "half", "word").limit(most).unionByName(clean.orderBy(draw, "half").limit(most))
+
+
+def landmark_words(rows: list, most: int) -> list[str]:
+    """The words that make sentences toxic, the most usual first, and as many of clean sentences, frequent ones more likely."""
+    toxic = [w for w, _ in Counter(sorted(r.word for r in rows if r.label)).most_common(most // 2)]
+    clean = dict.fromkeys(r.sentence.split()[len(r.sentence) % len(r.sentence.split())] for r in rows if not r.label)
+    return list(dict.fromkeys(toxic + list(clean)))[:most]
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE, landmarks: int = LANDMARKS) -> Model:
-    """Fit on at most ``most`` labelled documents.
+    """Fit on at most ``most`` labelled documents, and ``SENTENCES`` sentences of either kind.
 
     Each half of them is measured by a machine trained on the other half, which
-    gives the calibration; the final machine learns from both.
+    gives the calibration; the final machine is the mean of both.
     """
     doc = F.xxhash64("text")
     sample = stored(labelled_sample(docs, labels, label, most).select("text", "label", doc.alias("doc"), F.pmod(doc, F.lit(2)).alias("half")),
                     "toxicity-sample")
-    words = stored(count_words(sample), "toxicity-words")
-    totals = words.agg(*[F.sum(c).alias(c) for c in words.columns[1:]]).first().asDict()
-    counts = clearest_words(words, landmarks)
+    rows = sorted(training_sentences(split_sentences(sample), SENTENCES).collect(), key=lambda r: (r.sentence, r.half, r.label, r.word or ""))
     machines = []
-    for halves in ((1,), (0,), (0, 1)):
-        chosen, toxic = landmark_words(counts, totals, halves, landmarks)
+    for half in (1, 0):
+        given = [r for r in rows if r.half == half]
+        toxic = np.array([r.label for r in given], float)
         if not 0 < toxic.sum() < len(toxic):
             return Model(np.zeros(LETTERS ** LENGTH, np.float32), 0.0, np.array([0.0, 0.0, 0.0, -4.0]))
-        machines.append(Model(*fit_words(chosen, toxic, np.full(len(chosen), 10.0)), np.zeros(4)))
+        machines.append(Model(*fit_sentences([r.sentence for r in given], toxic, landmark_words(given, landmarks)), np.zeros(4)))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -213,4 +256,4 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     calibration = logistic(rows[:, 1:], rows[:, 0], penalty=0.1)
     shares = {r[label]: r["count"] for r in labels.where(f"{label} IN (0, 1)").groupBy(label).count().collect()}
     calibration[-1] += np.log(shares[1] / shares[0]) - np.log(rows[:, 0].mean() / (1 - rows[:, 0].mean()))
-    return Model(machines[2].weights, machines[2].constant, calibration)
+    return Model((machines[0].weights + machines[1].weights) / 2, (machines[0].constant + machines[1].constant) / 2, calibration)

@@ -216,6 +216,22 @@ def test_base_rules_count_words_lines_and_repeats():
         "n_words": [10, 0, 1], "word_chars": [10, 0, 2], "n_symbols": [2, 0, 1], "n_dup_lines": [1, 0, 0], "n_repeat_words": [6, 0, 0]}
 
 
+def test_landmark_similarities_count_shared_sequences():
+    def sequences(word):
+        found, word = Counter(), "^" + word
+        for at in combinations(range(len(word)), 4):
+            if at[1:] and at[3] - at[0] < 6:
+                found["".join(word[i] for i in at)] += 0.5 ** (at[3] - at[0] - 3)
+        return Counter({k: v / max(len(word) - 3, 1) ** 0.5 for k, v in found.items()})
+
+    marks, sentences = ["idiot", "harmless", "of"], ["an id-iott is", "", "harm of less x", "ididiot"]
+    words = [["an", "idiott", "is"], [], ["harm", "of", "less", "x"], ["ididiot"]]
+    alike = [[sum(v * sequences(m)[k] for w in ws for k, v in sequences(w).items()) for m in marks] for ws in words]
+    found = toxicity.Landmarks(marks)
+    order = [int(np.argmax(row)) for row in toxicity.Landmarks(marks).of_sentences(marks)[:2]]
+    assert np.allclose(found.of_sentences(sentences)[:, order], np.array(alike)[:, :2])
+
+
 @pytest.mark.parametrize("kind, least", [("quality", 0.97), ("toxic", 0.85)])
 def test_classifiers_rank_held_out_documents(spark, data_root, kind, least):
     folder = os.path.join(data_root, "sf0.1")
