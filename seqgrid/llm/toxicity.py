@@ -197,25 +197,27 @@ def training_sentences(sentences: DataFrame, most: int) -> DataFrame:
     texts of its half use it.  Toxic texts give the sentence with their
     clearest word, unless it is faint, and all with a clear one; ``word`` names it.
     """
-    words = (sentences.distinct().select("*", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
-             .where("word <> ''"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("word") + 2 - PART))
-    parts = F.transform(starts, lambda i: F.substring(F.concat(F.lit("^"), "word"), i, F.lit(PART)))
-    words = stored(words.select("*", F.explode(parts).alias("part")), "toxicity-words")
     # A sentence that many copies share counts once.
-    once = words.select("half", "label", "sentence", "part").distinct()
+    kept = stored(sentences.where(F.col("sentence").rlike(r"\p{L}")).distinct(), "toxicity-sentences")
+    words = F.array_distinct(F.filter(F.split("sentence", r"[^\p{L}]+"), lambda w: w != ""))
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(w) + 2 - PART))
+    parts = lambda w: F.transform(starts(w), lambda i: F.substring(F.concat(F.lit("^"), w), i, F.lit(PART)))
+    once = (kept.select("half", "label", "sentence").distinct()
+            .select("half", "label", F.explode(F.array_distinct(F.flatten(F.transform(words, parts)))).alias("part")))
     cells = [F.count_if(F.col("label") == k).cast("double").alias(side) for side, k in (("toxic", 1), ("clean", 0))]
     totals = once.groupBy("half").agg(*cells).select("half", (F.col("toxic") / (F.col("toxic") + F.col("clean"))).alias("share"))
     term = lambda count, share: F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0)
-    ratios = (once.groupBy("half", "part").agg(*cells).join(F.broadcast(totals), "half")
-              .where("toxic > share * (toxic + clean)")
-              .select("half", "part", (term("toxic", F.col("share")) + term("clean", 1 - F.col("share"))).alias("ratio")))
-    rated = stored(words.where("label = 1").join(ratios, ["half", "part"]).groupBy("half", "doc", "sentence")
-                   .agg(F.max(F.struct("ratio", "word")).alias("best")), "toxicity-rated")
+    ratio = term("toxic", F.col("share")) + term("clean", 1 - F.col("share"))
+    # Stored, so that Spark knows how few parts are left when it picks the join.
+    ratios = stored(once.groupBy("half", "part").agg(*cells).join(F.broadcast(totals), "half").where("toxic > share * (toxic + clean)")
+                    .select("half", "part", ratio.alias("ratio")).where(F.col("ratio") >= FAINT), "toxicity-parts")
+    rated = stored(kept.where("label = 1").select("half", "doc", "sentence", F.explode(words).alias("word"))
+                   .select("*", F.explode(parts(F.col("word"))).alias("part")).join(ratios, ["half", "part"])
+                   .groupBy("half", "doc", "sentence").agg(F.max(F.struct("ratio", "word")).alias("best")), "toxicity-rated")
     top = rated.groupBy("half", "doc").agg(F.max("best.ratio").alias("top"))
-    toxic = (rated.join(top, ["half", "doc"]).where(F.col("best.ratio") >= F.greatest(F.lit(FAINT), F.least("top", F.lit(CLEAR))))
+    toxic = (rated.join(top, ["half", "doc"]).where(F.col("best.ratio") >= F.least("top", F.lit(CLEAR)))
              .select("half", F.lit(1).alias("label"), "sentence", F.col("best.word").alias("word")).distinct())
-    clean = words.where("label = 0").select("half", "label", "sentence", F.lit(None).cast("string").alias("word")).distinct()
+    clean = kept.where("label = 0").select("half", "label", "sentence", F.lit(None).cast("string").alias("word")).distinct()
     draw = F.xxhash64("sentence")
     return toxic.orderBy(draw, "half", "word").limit(most).unionByName(clean.orderBy(draw, "half").limit(most))
 
