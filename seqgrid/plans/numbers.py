@@ -18,8 +18,8 @@ from seqgrid.sources.tables import read
 PROFILE_BITS = 63
 
 
-def parse_entries(entries: DataFrame) -> DataFrame:
-    """``entry_id, program, ok, value, exponent, reason`` for raw number entries."""
+def parse_entries(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``entry_id, program, *keep, ok, value, exponent, reason`` for raw number entries."""
     tok = I.tokens(F.col("raw"))
     first, second = I.parse_int(F.get(tok, 0)), I.parse_int(F.get(tok, 1))
     is_power = F.col("program") == "power"
@@ -30,7 +30,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
               .when(is_power & second.isNull(), F.lit("bad_exponent")))
     ok = reason.isNull()
     return entries.select(
-        "entry_id", "program", ok.alias("ok"),
+        "entry_id", "program", *(keep or []), ok.alias("ok"),
         F.when(ok, first).alias("value"),
         F.when(ok & is_power, second).alias("exponent"),
         reason.alias("reason"))

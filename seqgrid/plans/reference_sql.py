@@ -350,6 +350,63 @@ SELECT coalesce(s.day, r.day) AS day, coalesce(started, 0)::BIGINT AS started, c
 FROM s FULL JOIN r ON s.day = r.day
 """
 
+PLAYER_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT player_id, date_trunc('week', started_at)::DATE AS week FROM game_sessions),
+c AS (SELECT player_id, min(week) AS cohort FROM s GROUP BY player_id),
+z AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
+SELECT cohort, ((week - cohort) // 7)::INTEGER AS week_no, any_value(size)::BIGINT AS size, count(*)::BIGINT AS returned,
+       count(*) / any_value(size) AS share
+FROM s JOIN c USING (player_id) JOIN z USING (cohort) GROUP BY cohort, week
+"""
+
+# Every moment at which a count can be the highest is compared with every session.
+PEAK_CONCURRENCY_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+i AS (SELECT epoch_us(min(client_ts)) AS a, epoch_us(max(client_ts)) AS b FROM clean GROUP BY session_id),
+h AS (SELECT unnest(range(lo, hi + 1)) * 3600000000 AS h
+      FROM (SELECT min(a) // 3600000000 AS lo, max(b) // 3600000000 AS hi FROM i)),
+m AS (SELECT h, h AS t FROM h UNION SELECT a - a % 3600000000, a FROM i),
+n AS (SELECT h, t, count(*) AS n FROM m JOIN i ON a <= t AND t <= b GROUP BY h, t),
+p AS (SELECT h, max(n) AS peak, arg_max(t, (n, -t)) AS t FROM n GROUP BY h),
+s AS (SELECT h, count(*) AS sessions FROM h JOIN i ON a < h + 3600000000 AND b >= h GROUP BY h)
+SELECT make_timestamp(h) AS hour, sessions::BIGINT AS sessions, peak::BIGINT AS peak, make_timestamp(t) AS peak_at
+FROM p JOIN s USING (h)
+"""
+
+FRAME_PACING_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+f AS (SELECT a.session_id, epoch_us(b.client_ts) - epoch_us(a.client_ts) AS us
+      FROM clean a JOIN clean b ON a.session_id = b.session_id AND b.tick = a.tick + 1),
+r AS (SELECT client_version, session_id, us, row_number() OVER (PARTITION BY client_version ORDER BY us) AS rk,
+             count(*) OVER (PARTITION BY client_version) AS n
+      FROM f LEFT JOIN game_sessions USING (session_id))
+SELECT client_version, count(DISTINCT session_id)::BIGINT AS sessions, count(*)::BIGINT AS frames, sum(us) / count(*) AS mean_us,
+       median(us) AS median_us, min(us) FILTER (WHERE 100 * rk >= 99 * n) AS p99_us,
+       count(*) FILTER (WHERE us >= 220000)::BIGINT AS stutters
+FROM r GROUP BY client_version
+"""
+
+FEED_QUALITY_DAILY_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+u AS (SELECT 'array_submissions' AS source, program, submitted_at AS ts, sub_id AS id,
+             sub_id NOT IN (SELECT sub_id FROM ({ARRAY_INGEST_SQL})) AS bad FROM array_submissions
+      UNION ALL SELECT 'matrix_submissions', NULL, submitted_at, sub_id,
+             sub_id NOT IN (SELECT sub_id FROM ({MATRIX_INGEST_SQL})) FROM matrix_submissions
+      UNION ALL SELECT 'number_entries', e.program, entered_at, entry_id, NOT ok
+             FROM number_entries e JOIN ({NUMBER_INGEST_SQL}) USING (entry_id)
+      UNION ALL SELECT 'calc_requests', NULL, requested_at, request_id, status <> 'ok'
+             FROM calc_requests JOIN ({CALCULATOR_RESULTS_SQL}) USING (request_id)
+      UNION ALL SELECT 'game_sessions', NULL, started_at, session_id, NOT accepted
+             FROM game_sessions JOIN ({SESSION_BOARDS_SQL}) USING (session_id))
+SELECT make_timestamp(epoch_us(ts))::DATE AS day, source, program, count(*)::BIGINT AS deliveries,
+       count(DISTINCT id)::BIGINT AS inputs, count(DISTINCT id) FILTER (WHERE bad)::BIGINT AS rejected
+FROM u GROUP BY ALL
+UNION ALL
+SELECT make_timestamp(epoch_us(client_ts))::DATE, 'key_log', NULL, sum(copies)::BIGINT, count(*)::BIGINT,
+       count(*) FILTER (WHERE garbled)::BIGINT
+FROM clean GROUP BY ALL
+"""
+
 QUERIES: dict[str, str] = {
     "array_ingest": ARRAY_INGEST_SQL,
     "array_stats_report": ARRAY_STATS_REPORT_SQL,
@@ -388,4 +445,8 @@ QUERIES: dict[str, str] = {
     "tick_gap_report": TICK_GAP_REPORT_SQL,
     "keycode_profile": KEYCODE_PROFILE_SQL,
     "daily_activity": DAILY_ACTIVITY_SQL,
+    "player_retention": PLAYER_RETENTION_SQL,
+    "peak_concurrency": PEAK_CONCURRENCY_SQL,
+    "frame_pacing": FRAME_PACING_SQL,
+    "feed_quality_daily": FEED_QUALITY_DAILY_SQL,
 }

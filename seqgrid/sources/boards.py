@@ -19,8 +19,8 @@ DEFAULT_HEIGHT = 20
 SIZE_PATTERN = r"^\s*([+-]?[0-9]+)x\s*([+-]?[0-9]+)"
 
 
-def session_boards(sessions: DataFrame) -> DataFrame:
-    """``session_id, accepted, width, height`` from ``game_sessions`` rows."""
+def session_boards(sessions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``session_id, *keep, accepted, width, height`` from ``game_sessions`` rows."""
     argv = F.col("argv")
     n = F.coalesce(F.size(argv), F.lit(0))
     n = F.when(argv.isNull(), F.lit(0)).otherwise(n)
@@ -33,5 +33,5 @@ def session_boards(sessions: DataFrame) -> DataFrame:
     accepted = (n == 0) | ((n == 2) & ~sized) | (sized & parsed_ok)
     width = F.when(sized, F.when(parsed_ok, w)).when(accepted, F.lit(DEFAULT_WIDTH))
     height = F.when(sized, F.when(parsed_ok, h)).when(accepted, F.lit(DEFAULT_HEIGHT))
-    return sessions.select("session_id", accepted.alias("accepted"),
+    return sessions.select("session_id", *(keep or []), accepted.alias("accepted"),
                            width.cast("int").alias("width"), height.cast("int").alias("height"))

@@ -46,6 +46,11 @@ def _size_checks(body: Column, names: list[str]) -> tuple[list[Column], Column]:
     return sizes, reason
 
 
+def reject_reason(text: Column, sizes: list[str]) -> Column:
+    """Why a record with the header ``sizes`` goes to quarantine; NULL for an accepted one."""
+    return _size_checks(text, sizes)[1]
+
+
 def _null_tail(df: DataFrame, keep: list[str], start: Column, stop: Column) -> DataFrame:
     """Rows with ``k`` in ``[start, stop)`` and a NULL value.
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from seqgrid.plans import arrays, calculator, matrices, numbers, reference_sql, sessions
+from seqgrid.plans import arrays, calculator, matrices, numbers, operations, players, reference_sql, sessions
 
 JOBS = {
     **{n: getattr(arrays, n) for n in [
@@ -19,6 +19,8 @@ JOBS = {
     **{n: getattr(sessions, n) for n in [
         "key_log_ingest", "session_boards", "late_arrivals_report", "delivery_duplicates_report",
         "tick_gap_report", "keycode_profile", "daily_activity"]},
+    "player_retention": players.player_retention,
+    **{n: getattr(operations, n) for n in ["peak_concurrency", "frame_pacing", "feed_quality_daily"]},
 }
 
 
