@@ -167,6 +167,8 @@ def mixed_documents(docs: DataFrame, sources: Column, seed: int = 1, uses: int =
     """
     copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     taken = (mix(docs, sources, seed, uses, doc_id, text).where("2 * taken >= size AND size > 0")
-             .select(F.col(doc_id).alias("_id"), copies.alias("_copies")).dropDuplicates(["_id"]))
-    return (docs.join(taken, F.col(doc_id) == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+             .select(F.col(doc_id).alias("id"), copies.alias("copies")).dropDuplicates(["id"]))
+    # The document travels as one struct, so its columns may have any names.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    return (rows.join(taken, F.col("row")[doc_id] == F.col("id"))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -149,6 +149,22 @@ def test_mixed_documents_stay_whole_and_come_near_the_targets(spark):
         assert abs(sum(size[r.doc_id] for r in found if r.source == name) - words) <= largest / 2 + 1
 
 
+def test_targets_share_all_words_by_weight_up_to_three_times_a_source(spark):
+    # Sources in code point order, NULL last, weigh 1, 2, 3 and 1 again: 'B' < 'a' < 'b' < NULL.
+    words = {"B": 30, "a": 5, "b": 40, None: 45}
+    table = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(words.items())], "doc_id long, text string, source string")
+    found = {r.source_size: (r.target, r.taken) for r in mixing.mix(table, F.array("source")).collect()}
+    # 'a' stops at 15 of its 34.3; the other 105 words are shared 1 : 3 : 1.
+    assert found == {30: (21.0, 21), 5: (15.0, 15), 40: (63.0, 63), 45: (21.0, 21)}
+
+
+def test_mixed_documents_may_have_columns_of_any_name(spark):
+    table = spark.range(20).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"), F.lit("s").alias("source"), *[
+        F.col("id").alias(c) for c in ("_id", "_copies", "_copy", "id", "copies", "row", "col", "taken", "size", "a.b")])
+    found = mixing.mixed_documents(table, F.array("source"))
+    assert found.columns == table.columns and rows(found) == rows(table)
+
+
 def test_flow_moves_shared_documents_to_the_source_that_needs_them():
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}) == {("a",): 10, ("a", "b"): 10}
     used = mixing.route({("a",): 10, ("b",): 4}, {"a": 5, "b": 12})
@@ -216,6 +232,29 @@ def test_base_rules_count_words_lines_and_repeats():
         "n_words": [10, 0, 1], "word_chars": [10, 0, 2], "n_symbols": [2, 0, 1], "n_dup_lines": [1, 0, 0], "n_repeat_words": [6, 0, 0]}
 
 
+def test_bands_follow_the_quartiles_of_a_language(spark):
+    """Only the text whose figure lies more than three distances from its language's quartiles is turned away."""
+    draw = random.Random(8)
+    common = "the of and to in is was for that with as his on be at by had not are but from or have an they which one you were all".split()
+    texts = {i: " ".join(draw.choices(common, k=80)) for i in range(40)}
+    texts[40] = " ".join("".join(draw.choices("qxzjkvw", k=9)) for _ in range(80))
+    texts[41] = " ".join(common[:20])
+    texts[42] = "one two three " * 30
+    table = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    vocabularies = fertility.read_vocabularies(str(queries.tokenizer_folder()))
+    found = fertility.judge(table, vocabularies, ["doc_id"]).toPandas().assign(doc_id=lambda t: [r["doc_id"] for r in t.row]).set_index("doc_id")
+    inside = np.ones(len(found), bool)
+    for i in range(len(vocabularies)):
+        for name, least in fertility.LEAST_SPREAD.items():
+            value = found[f"{name}_{i}"]
+            low, high = np.percentile(value.round(3), [25, 75])
+            slack = 3 * max(high - low, least)
+            inside &= value.between(low - slack, high + slack).to_numpy()
+    assert set(found.index[found.base_failed]) == {41, 42}
+    assert (found.kept == (inside & ~found.base_failed)).all()
+    assert set(found.index[~found.kept]) == {40, 41, 42}
+
+
 def test_landmark_similarities_count_shared_sequences():
     def sequences(word):
         found, word = Counter(), "^" + word
