@@ -1,7 +1,9 @@
 """Personal bests and hourly peaks against plain walks over the same rows."""
 
+import os
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from seqgrid.plans import operations, players, sessions
@@ -39,3 +41,44 @@ def test_peaks_count_both_ends_and_hours_without_a_reading(spark):
     assert sorted(map(tuple, us)) == [
         (minute(10, 0), 1, 1, minute(10, 50)), (minute(11, 0), 3, 2, minute(11, 10)), (minute(13, 0), 1, 1, minute(13, 0)),
         (minute(14, 0), 1, 1, minute(14, 0)), (minute(15, 0), 1, 1, minute(15, 0)), (minute(16, 0), 2, 2, minute(16, 0))]
+
+
+def test_forecast_is_calibrated_ranks_players_and_ignores_later_starts(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.1")
+    found = players.return_forecast(spark, folder).toPandas()
+    assert found.probability.between(0, 1).all() and abs(found.probability.mean() - found.returned.mean()) < 0.1
+
+    def area(score):
+        rank, back = score.rank(), found.returned
+        return (rank[back].sum() - back.sum() * (back.sum() + 1) / 2) / back.sum() / (~back).sum()
+
+    assert area(found.probability) > area(found.starts) - 0.05
+    before = F.col("started_at") < F.timestamp_seconds(F.lit(int(players.FORECAST_FROM.timestamp())))
+    sessions.read(spark, folder, "game_sessions").where(before).orderBy(F.rand(3)).write.parquet(f"{tmp_path}/game_sessions.parquet")
+    sessions.read(spark, folder, "key_log").limit(0).write.parquet(f"{tmp_path}/key_log.parquet")
+    again = players.return_forecast(spark, str(tmp_path)).toPandas()
+    columns = ["player_id", "starts", "probability"]
+    assert found[columns].sort_values("player_id").values.tolist() == again[columns].sort_values("player_id").values.tolist()
+    assert not again.returned.any()
+
+
+def test_segments_are_settled_and_agree_with_the_player_summary(spark, sf001):
+    found = players.player_segments(spark, sf001).toPandas()
+    points = found[list(players.MEASURES)].astype(float)
+    points = ((points - points.mean()) / points.std(ddof=0)).to_numpy()
+    means = np.stack([points[found.segment == s].mean(axis=0) for s in range(4)])
+    far = np.linalg.norm(points[:, None] - means, axis=2)
+    assert (far[np.arange(len(far)), found.segment] <= 1.01 * far.min(axis=1) + 1e-9).all()
+    summary = sessions.player_summary(spark, sf001).where("played > 0").toPandas().set_index("player_id")
+    found = found.set_index("player_id").sort_index()
+    summary = summary.sort_index()
+    assert (found.played == summary.played).all() and np.allclose(found.session_ticks, summary.ticks / summary.played)
+    assert np.allclose(found.hit_rate, summary.hits / summary.ticks)
+
+
+def test_few_kinds_of_players_get_a_segment_each(spark):
+    table = spark.range(12).select(F.col("id").alias("player_id"), F.lit(1).alias("same"), F.pmod("id", F.lit(3)).alias("kind"))
+    for kinds in (1, 2, 3):
+        found = players.segment(table.where(F.col("kind") < kinds), ("same", "kind")).select("kind", "segment").distinct().collect()
+        assert len(found) == kinds == len({r.segment for r in found})
+    assert players.segment(table.limit(0), ("same", "kind")).isEmpty()
