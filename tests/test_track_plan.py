@@ -19,3 +19,15 @@ def test_track_shuffles_its_rows_once(spark, monkeypatch):
     assert T.positions(tracked).count() == 3000
     large = [df for df in [*kept, tracked] if df.count() >= 3000]
     assert sum(_shuffles(df) for df in large) == 1
+
+
+def test_near_visits_take_one_shuffle_and_cross_buckets(spark):
+    """Made-up log: the head goes round in a square, so every fifth position is on the cell of the first."""
+    turns = F.element_at(F.array(*map(F.lit, "DLUR")), (F.col("id") % 4 + 1).cast("int"))
+    log = spark.range(400).select(F.lit(1).cast("bigint").alias("session_id"), F.col("id").alias("tick"), turns.alias("cmd"))
+    tracked = T.track(T.game_rows(log), hits=False)
+    near = T.previous_visits(tracked, bucket_ticks=6, within=4)
+    assert _shuffles(near) == 1
+    rows = [(r.rn, r.prev and r.prev.rn) for r in near.orderBy("tick").collect()]
+    assert rows == [(n, n - 4 if n > 4 else None) for n in range(1, 401)]
+    assert T.previous_visits(tracked, within=3).where("prev IS NOT NULL").isEmpty()
