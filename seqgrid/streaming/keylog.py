@@ -165,8 +165,9 @@ def start(spark: SparkSession, source: str, checkpoint: str, handler, files_per_
           table: str = "key_log") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` over ``table`` files arriving in ``source``.
 
-    The trigger processes everything available (in ``files_per_trigger``
-    sized micro-batches) and stops; call again to pick up new files.
+    The trigger processes everything available and stops; call again to pick up
+    new files.  Micro-batches are cut by size, or hold ``files_per_trigger`` files:
+    each of them goes over the ranges it touches anew, so few large ones cost less.
     """
     stream = read_stream(spark, source, table, files_per_trigger)
     return (stream.writeStream.foreachBatch(handler)

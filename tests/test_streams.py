@@ -143,3 +143,11 @@ def test_stats_store_rerun_and_copies(spark, d, scratch):
     store.apply(subs.limit(100), 3)
     values, _ = A.array_values(spark, d, "stats")
     assert _rows(store.report()) == _rows(A.stats_report(values))
+
+
+def test_many_small_files_make_one_batch(spark, d, scratch):
+    src, ck = (os.path.join(scratch, x) for x in ("src", "ck"))
+    read(spark, d, "key_log").repartition(12).write.parquet(src)
+    seen = []
+    K.start(spark, src, ck, lambda df, i: seen.append(df.count())).awaitTermination()
+    assert seen == [read(spark, d, "key_log").count()]
