@@ -1,8 +1,10 @@
 """How the track of a log is computed: what is shuffled, and how often."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqgrid.operators import tracks as T
+from seqgrid.plans import sessions as S
 
 
 def _shuffles(df):
@@ -31,3 +33,11 @@ def test_near_visits_take_one_shuffle_and_cross_buckets(spark):
     rows = [(r.rn, r.prev and r.prev.rn) for r in near.orderBy("tick").collect()]
     assert rows == [(n, n - 4 if n > 4 else None) for n in range(1, 401)]
     assert T.previous_visits(tracked, within=3).where("prev IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("job, within", [(S.berry_placement_audit, T.SCORE_CAP), (S.session_summary, T.SCORE_CAP),
+                                         (S.recent_revisits, S.REVISIT_ROWS)])
+def test_jobs_look_back_no_further_than_needed(spark, data_root, monkeypatch, job, within):
+    asked, find = [], T.previous_visits
+    monkeypatch.setattr(T, "previous_visits", lambda df, **given: asked.append(given["within"]) or find(df, **given))
+    assert job(spark, f"{data_root}/sf0.001").columns and asked == [within]
