@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 LOG = "version long, batch string, part string, folder string, files int, whole boolean, columns string"
 # A part with this many folders is rewritten when the next batch arrives.
 MOST_FOLDERS = 8
+# Rows lie sorted in their files: numbers are written as differences to the row before, which takes little room.
+PACKED = {"parquet.writer.version": "PARQUET_2_0", "compression": "zstd"}
 
 
 class MergedTable:
@@ -57,20 +59,26 @@ class MergedTable:
                 .where("version >= since").orderBy("version").collect())
 
     def add(self, rows: DataFrame, batch: str | int) -> bool:
-        """Merge ``rows`` in as ``batch``; a batch that the table already holds changes nothing."""
+        """Merge ``rows``, one per key, in as ``batch``; a batch that the table already holds changes nothing.
+
+        Rows that bring their ``part`` along are written as they are dealt.
+        """
         if self.holds(batch):
             return False
-        self._write(self.merge(rows), str(batch), whole=False)
+        self._write(rows, str(batch), whole=False)
         self.compact(MOST_FOLDERS)
         return True
 
     def _write(self, rows: DataFrame, batch: str | None, whole: bool) -> None:
         folder, version = uuid4().hex, self.version() + 1
-        target, columns = f"{self.path}/data/{folder}", rows.schema.json()
-        # Rows of a part go to few tasks, so that a batch leaves few files; large parts are split.
-        rows.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part").parquet(target)
+        schema = rows.drop("part").schema
+        target, columns = f"{self.path}/data/{folder}", schema.json()
+        if "part" not in rows.columns:
+            # Rows of a part go to few tasks, so that a batch leaves few files; large parts are split.
+            rows = rows.withColumn("part", self.part).hint("rebalance", "part")
+        rows.write.options(**PACKED).partitionBy("part").parquet(target)
         self._made.add(folder)
-        names = self.spark.read.schema(rows.schema).parquet(target).inputFiles()
+        names = self.spark.read.schema(schema).parquet(target).inputFiles()
         files = Counter(re.search(r"/part=([^/]*)/", name)[1] for name in names)
         entries = [(version, batch, part, folder, n, whole, columns) for part, n in sorted(files.items())]
         entries = entries or [(version, batch, None, None, 0, False, columns)]

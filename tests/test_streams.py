@@ -11,6 +11,7 @@ from seqgrid.plans import calculator as C
 from seqgrid.plans import sessions as S
 from seqgrid.operators import tracks as T
 from seqgrid.sources.keylog import ReadingStore, clean_readings
+from seqgrid.sources.merged import MergedTable
 from seqgrid.sources.tables import read
 from seqgrid.streaming import calculator as LC
 from seqgrid.streaming import keylog as K
@@ -123,6 +124,17 @@ def test_merged_table_compacts_without_changing_its_rows(spark, d, scratch):
     assert again.table.files() == files
 
 
+def test_a_batch_is_shuffled_once_on_its_way_into_the_store(spark, d, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(MergedTable, "_write", lambda self, rows, *given, write=MergedTable._write, **named: (
+        written.append(rows), write(self, rows, *given, **named)))
+    store = ReadingStore(spark, scratch)
+    store.write(read(spark, d, "key_log"), 0)
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert "part" in written[0].columns
+    assert _rows(store.readings()) == _rows(S.readings(spark, d))
+
+
 def test_calc_audit_stream_counts_each_request_once(spark, d, scratch):
     requests = read(spark, d, "calc_requests")
     parts = _split(requests, 3) + [requests.limit(50)]
