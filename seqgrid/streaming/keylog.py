@@ -130,7 +130,7 @@ class KeyLogViews:
             spawns = self._spawns_from(first)
         if self.boards is not None:
             boards = self.boards.join(first, "session_id", "left_semi")
-        tracked = T.track(T.game_rows(played, spawns, boards, starts), hits=False)
+        tracked = T.track(T.deal_rows(T.game_rows(played, spawns, boards, starts), readings.count()), hits=False)
         found = range_summaries(tracked, readings, self.store.span())
         table.add(found.withColumn("version", F.lit(table.version() + 1)), batch_id)
 

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from seqgrid.operators import spread
 from seqgrid.operators import tracks as T
 from seqgrid.plans import sessions as S
+from seqgrid.sources.tables import read
 
 
 def _shuffles(df):
@@ -41,3 +43,23 @@ def test_jobs_look_back_no_further_than_needed(spark, data_root, monkeypatch, jo
     asked, find = [], T.previous_visits
     monkeypatch.setattr(T, "previous_visits", lambda df, **given: asked.append(given["within"]) or find(df, **given))
     assert job(spark, f"{data_root}/sf0.001").columns and asked == [within]
+
+
+@pytest.mark.parametrize("job", [S.head_positions])
+def test_no_task_tracks_more_rows_in_a_larger_log(spark, sf001, monkeypatch, job):
+    """The log is dealt by its size, straight from the raw deliveries, so the sort of one task stays small."""
+    monkeypatch.setattr(spread, "TASK_ROWS", 2000)
+    kept = {}
+    monkeypatch.setattr(T, "stored", lambda df, name, stored=T.stored: kept.setdefault(name, df) and stored(df, name))
+    job(spark, sf001)
+    tasks = kept["bucket-tracks"].rdd.getNumPartitions()
+    assert tasks == read(spark, sf001, "key_log").count() // 2000 + 1 > 8
+    assert _shuffles(kept["bucket-tracks"].where("kind = 0")) == 1
+
+
+def test_track_keeps_the_first_delivery_of_a_tick(spark):
+    """Made-up deliveries: tick 2 arrives three times, and the one that reached the server first says D."""
+    log = spark.createDataFrame([(1, 1, None, 5, 1, -1), (1, 2, "U", 9, 2, 259), (1, 2, "D", 7, 4, 258), (1, 2, "U", 7, 5, 259)],
+                                "session_id long, tick long, cmd string, received_at long, event_id long, keycode int")
+    rows = T.track(T.deal_rows(T.game_rows(log), 4), hits=False).orderBy("tick").collect()
+    assert [(r.tick, r.x, r.y) for r in rows] == [(1, 1, 0), (2, 1, 1)]
