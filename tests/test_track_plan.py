@@ -45,8 +45,9 @@ def test_jobs_look_back_no_further_than_needed(spark, data_root, monkeypatch, jo
     assert job(spark, f"{data_root}/sf0.001").columns and asked == [within]
 
 
-@pytest.mark.parametrize("job", [S.head_positions])
-def test_no_task_tracks_more_rows_in_a_larger_log(spark, sf001, monkeypatch, job):
+# Jobs with placements shuffle these, a small table, once more to drop copies.
+@pytest.mark.parametrize("job, shuffles", [(S.head_positions, 1), (S.run_scores, 2)])
+def test_no_task_tracks_more_rows_in_a_larger_log(spark, sf001, monkeypatch, job, shuffles):
     """The log is dealt by its size, straight from the raw deliveries, so the sort of one task stays small."""
     monkeypatch.setattr(spread, "TASK_ROWS", 2000)
     kept = {}
@@ -54,7 +55,7 @@ def test_no_task_tracks_more_rows_in_a_larger_log(spark, sf001, monkeypatch, job
     job(spark, sf001)
     tasks = kept["bucket-tracks"].rdd.getNumPartitions()
     assert tasks == read(spark, sf001, "key_log").count() // 2000 + 1 > 8
-    assert _shuffles(kept["bucket-tracks"].where("kind = 0")) == 1
+    assert _shuffles(kept["bucket-tracks"].where("kind = 0")) == shuffles
 
 
 def test_track_keeps_the_first_delivery_of_a_tick(spark):
