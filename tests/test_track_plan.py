@@ -58,6 +58,12 @@ def test_no_task_tracks_more_rows_in_a_larger_log(spark, sf001, monkeypatch, job
     assert _shuffles(kept["bucket-tracks"].where("kind = 0")) == shuffles
 
 
+def test_wall_exits_are_found_without_sorting_positions(spark, sf001):
+    """A sort would hold all positions outside the boards that a task reads."""
+    plan = S.wall_exits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort [" not in plan
+
+
 def test_track_keeps_the_first_delivery_of_a_tick(spark):
     """Made-up deliveries: tick 2 arrives three times, and the one that reached the server first says D."""
     log = spark.createDataFrame([(1, 1, None, 5, 1, -1), (1, 2, "U", 9, 2, 259), (1, 2, "D", 7, 4, 258), (1, 2, "U", 7, 5, 259)],
