@@ -84,23 +84,30 @@ class MergedTable:
         entries = entries or [(version, batch, None, None, 0, False, columns)]
         self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """One row per key, of the given parts only if there are any given."""
+    def read(self, parts: Iterable[str] | None = None, keep: Callable[[DataFrame], DataFrame] | None = None,
+             merged: bool = True) -> DataFrame:
+        """One row per key, of the given parts only if there are any given.
+
+        ``keep`` leaves out keys before their rows are merged, so only those that are
+        asked for are shuffled.  Without ``merged`` a key has a row for each batch that
+        brought it, for readers that fold them on their own way.
+        """
         entries, wanted = self._entries(), None if parts is None else set(parts)
         if not entries:
             raise ValueError(f"no batch has been added to {self.path}")
-        return self._rows(entries, wanted)
+        return self._rows(entries, wanted, keep or (lambda rows: rows), self.merge if merged else (lambda rows: rows))
 
-    def _rows(self, entries: list[Row], wanted: set[str] | None) -> DataFrame:
+    def _rows(self, entries: list[Row], wanted: set[str] | None, keep: Callable[[DataFrame], DataFrame],
+              merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         columns = StructType.fromJson(json.loads(entries[-1].columns))
         folders = defaultdict(list)
         for e in entries:
             if e.part is not None and (wanted is None or e.part in wanted):
                 folders[e.part].append(f"{self.path}/data/{e.folder}/part={e.part}")
-        read = lambda paths: self.spark.read.schema(columns).parquet(*paths)
+        read = lambda paths: keep(self.spark.read.schema(columns).parquet(*paths))
         single = [p for paths in folders.values() if len(paths) == 1 for p in paths]
         several = [p for paths in folders.values() if len(paths) > 1 for p in paths]
-        found = [read(single)] * bool(single) + [self.merge(read(several)).select(columns.names)] * bool(several)
+        found = [read(single)] * bool(single) + [merge(read(several)).select(columns.names)] * bool(several)
         if not found:
             return self.spark.createDataFrame([], columns)
         return found[0] if len(found) == 1 else found[0].unionByName(found[1])
@@ -115,7 +122,7 @@ class MergedTable:
         folders = Counter(e.part for e in entries if e.part is not None)
         parts = {part for part, n in folders.items() if n >= least}
         if parts:
-            self._write(self._rows(entries, parts), None, whole=True)
+            self._write(self._rows(entries, parts, lambda rows: rows, self.merge), None, whole=True)
             self._replaced += [f"{self.path}/data/{e.folder}/part={e.part}" for e in entries
                                if e.part in parts and e.folder in self._made]
 
