@@ -43,21 +43,33 @@ def newest(rows: DataFrame) -> DataFrame:
     return found.select(*RANGE, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def range_summaries(tracked: DataFrame, readings: DataFrame, span: Column) -> DataFrame:
-    """One row per session and range: ``quit``, ``ticks`` kept, the ``last`` position, and ``runs`` with their totals."""
-    pos = T.positions(tracked).withColumn("span", span)
+def range_summaries(tracked: DataFrame, ranges: DataFrame, span: Column) -> DataFrame:
+    """One row for each of ``ranges``: the session's ``quit`` lies in it, ``ticks`` kept, the ``last`` position, and ``runs`` with their totals.
+
+    ``tracked`` comes with ``quits``.  A run's figures are plain numbers, which are gathered without sorting its positions.
+    """
+    rows = tracked.where(F.col("kind").isin(T.READING, T.QUIT)).withColumn("span", span)
+    tick = F.when(F.col("kind") == T.READING, F.col("tick"))
     outside = ~F.col("x").between(0, F.col("width") - 1) | ~F.col("y").between(0, F.col("height") - 1)
-    runs = pos.groupBy(*RANGE, "run").agg(
-        F.count(F.lit(1)).alias("ticks"), F.count_if("is_hit").alias("hits"),
-        F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"),
-        F.min(F.when(F.col("width").isNotNull() & outside, F.struct("tick", "x", "y"))).alias("exit"),
-        F.max(F.struct("tick", "run", "x", "y", "heading")).alias("last"))
+    left = F.when(F.col("width").isNotNull() & outside, tick)
+    heading = sum(F.when(F.col("heading") == name, i).otherwise(0) for i, name in enumerate(T.DIRECTIONS, 1))
+    runs = rows.groupBy(*RANGE, "run").agg(
+        F.count(tick).alias("ticks"), F.count_if("is_hit").alias("hits"),
+        F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"),
+        F.min(left).alias("exit_tick"), *[F.min_by(c, left).alias(f"exit_{c}") for c in "xy"],
+        *[F.max_by(c, tick).alias(c) for c in "xy"], F.max_by(heading, tick).alias("heading"),
+        F.bool_or(F.col("kind") == T.QUIT).alias("quit"))
+    played = F.col("ticks") > 0
+    runs = runs.withColumns({
+        "exit": F.when(F.col("exit_tick").isNotNull(), F.struct(*[F.col(f"exit_{c}").alias(c) for c in ["tick", "x", "y"]])),
+        "last": F.when(played, F.struct(F.col("last_tick").alias("tick"), "run", "x", "y",
+                                        F.element_at(F.array(*map(F.lit, T.DIRECTIONS)), F.col("heading")).alias("heading")))})
     kept = runs.groupBy(*RANGE).agg(
-        F.sum("ticks").alias("ticks"), F.max("last").alias("last"),
-        F.collect_list(F.struct("run", "ticks", "hits", "first_tick", "last_tick", "exit")).alias("runs"))
+        F.bool_or("quit").alias("quit"), F.sum("ticks").alias("ticks"), F.max("last").alias("last"),
+        F.collect_list(F.when(played, F.struct("run", "ticks", "hits", "first_tick", "last_tick", "exit"))).alias("runs"))
     # Ranges after a quit have readings but keep none of them.
-    return (readings.groupBy("session_id", span.alias("span")).agg(F.max(F.coalesce(F.col("cmd") == "quit", F.lit(False))).alias("quit"))
-            .join(kept, RANGE, "left").select(*RANGE, "quit", F.coalesce("ticks", F.lit(0)).alias("ticks"), "last", "runs"))
+    return ranges.join(kept, RANGE, "left").select(
+        *RANGE, F.coalesce("quit", F.lit(False)).alias("quit"), F.coalesce("ticks", F.lit(0)).alias("ticks"), "last", "runs")
 
 
 def minute_counts(readings: DataFrame, by: tuple[str, ...] = ("session_id",)) -> DataFrame:
@@ -120,18 +132,20 @@ class KeyLogViews:
             before = known.where("span < first").groupBy("session_id", "first").agg(F.max("last").alias("last"), F.max("quit").alias("quit"))
             starts = before.select("session_id", (F.col("first") * self.range_ticks - 1).alias("tick"), "quit",
                                    *[F.col(f"last.{c}") for c in ["run", "x", "y", "heading"]])
-        readings = stored(self.store.readings(spans).select("session_id", "tick", "cmd"), "changed-readings")
-        played, spawns, boards = readings, None, None
+            spans = stored(spans, "ranges")
+        played, spawns, boards = spans, None, None
         if starts is not None:
             starts = stored(starts, "range-starts")
-            played = readings.join(starts.where("quit").select("session_id"), "session_id", "left_anti")
+            played = spans.join(starts.where("quit").select("session_id"), "session_id", "left_anti")
             starts = starts.where("NOT quit AND run IS NOT NULL")
+        # The track keeps the first delivery of every tick, so what the batches brought is shuffled once.
+        log = self.store.deliveries(played)
         if self.spawns is not None:
             spawns = self._spawns_from(first)
         if self.boards is not None:
             boards = self.boards.join(first, "session_id", "left_semi")
-        tracked = T.track(T.deal_rows(T.game_rows(played, spawns, boards, starts), readings.count()), hits=False)
-        found = range_summaries(tracked, readings, self.store.span())
+        tracked = T.track(T.deal_rows(T.game_rows(log, spawns, boards, starts, quits=True), log.count()), hits=False)
+        found = range_summaries(tracked, spans, self.store.span())
         table.add(found.withColumn("version", F.lit(table.version() + 1)), batch_id)
 
     def _spawns_from(self, first: DataFrame) -> DataFrame:

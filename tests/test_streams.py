@@ -163,3 +163,18 @@ def test_many_small_files_make_one_batch(spark, d, scratch):
     seen = []
     K.start(spark, src, ck, lambda df, i: seen.append(df.count())).awaitTermination()
     assert seen == [read(spark, d, "key_log").count()]
+
+
+def test_only_changed_ranges_are_shuffled_once(spark, d, scratch, monkeypatch):
+    """Sessions that a batch does not touch stay out of the track, and their stored readings are not merged for it."""
+    raw = read(spark, d, "key_log")
+    views = K.KeyLogViews(spark, scratch)
+    some = raw.where("session_id % 50 = 0")
+    views.apply(raw, 0, ("scores",))
+    merged, tracked = [], []
+    monkeypatch.setattr(views.store.table, "merge", lambda rows, merge=views.store.table.merge: merged.append(rows) or merge(rows))
+    monkeypatch.setattr(K.T, "track", lambda r, hits, track=K.T.track: tracked.append(r) or track(r, hits=hits))
+    views.apply(some, 1, ("scores",))
+    assert not merged
+    assert _rows(tracked[0].select("session_id").distinct()) == _rows(some.select("session_id").distinct())
+    assert views.store.readings(some.select("session_id", views.store.span().alias("span")).distinct()).count() == merged[0].select("session_id", "tick").distinct().count()
