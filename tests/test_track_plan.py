@@ -70,3 +70,16 @@ def test_track_keeps_the_first_delivery_of_a_tick(spark):
                                 "session_id long, tick long, cmd string, received_at long, event_id long, keycode int")
     rows = T.track(T.deal_rows(T.game_rows(log), 4), hits=False).orderBy("tick").collect()
     assert [(r.tick, r.x, r.y) for r in rows] == [(1, 1, 0), (2, 1, 1)]
+
+
+def test_readings_without_a_command_are_tracked_as_one_row(spark):
+    """Made-up log of 1,000 ticks without tick 500, with a turn at tick 300 and a restart at tick 700."""
+    cmd = F.when(F.col("id") == 300, "D").when(F.col("id") == 700, "restart")
+    log = spark.range(1, 1001).where("id <> 500").select(F.lit(1).cast("bigint").alias("session_id"), F.col("id").alias("tick"), cmd.alias("cmd"))
+    rows = T.deal_rows(T.game_rows(log), 1000)
+    assert [r.tick for r in T._stretches(rows).orderBy("tick").collect()] == [1, 300, 501, 700, 1000]
+    found = {r.tick: (r.run, r.rn, r.x, r.y) for r in T.track(rows, hits=False).collect()}
+    assert len(found) == 999
+    assert [found[t] for t in (1, 299, 300, 499, 501, 699, 700, 701, 1000)] == [
+        (0, 1, 1, 0), (0, 299, 299, 0), (0, 300, 299, 1), (0, 499, 299, 200), (0, 500, 299, 201), (0, 698, 299, 399),
+        (1, 699, 0, 0), (1, 700, 1, 0), (1, 999, 300, 0)]
